@@ -108,3 +108,218 @@ def master_table(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def join_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     return M.join_audit(cleaned_tables(spark, source_dir))
+
+
+# ---------------------------------------------------------------- analytics
+from tidyshop.plans import audits as A  # noqa: E402
+from tidyshop.plans import operations as O  # noqa: E402
+from tidyshop.plans import persons as P  # noqa: E402
+from tidyshop.plans import sales as S  # noqa: E402
+
+
+def _master(spark: SparkSession, source_dir: str) -> DataFrame:
+    return M.master_table(cleaned_tables(spark, source_dir))
+
+
+def _lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    c = cleaned_tables(spark, source_dir, "shop_orders", "order_items")
+    return S.lines_of_clean_orders(c["order_items"], c["shop_orders"])
+
+
+def review_score_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    return S.review_score_by_category(_master(spark, source_dir))
+
+
+def review_score_vs_delay(spark: SparkSession, source_dir: str) -> DataFrame:
+    c = cleaned_tables(spark, source_dir, "shop_orders", "reviews")
+    return O.review_score_vs_delay(c["shop_orders"], R.reviews_per_order(c["reviews"]))
+
+
+def _history(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
+    raw = _load(spark, source_dir, "shop_orders", "customers", "payments")
+    orders = C.clean_orders(raw["shop_orders"])
+    ppo = R.payments_per_order(C.clean_payments(raw["payments"]))
+    return P.customer_order_history(orders, raw["customers"], ppo), orders
+
+
+def customer_order_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _history(spark, source_dir)[0]
+
+
+def repeat_customer_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = _load(spark, source_dir, "shop_orders", "customers")
+    return P.repeat_customer_rate(C.clean_orders(raw["shop_orders"]), raw["customers"])
+
+
+def rfm_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    history, orders = _history(spark, source_dir)
+    return P.rfm_scores(history, orders)
+
+
+def monthly_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = _load(spark, source_dir, "shop_orders", "customers")
+    return P.monthly_cohort_retention(C.clean_orders(raw["shop_orders"]), raw["customers"])
+
+
+def customers_by_city(spark: SparkSession, source_dir: str) -> DataFrame:
+    return P.customers_by_city(cleaned_tables(spark, source_dir, "customers")["customers"])
+
+
+def order_gap_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = _load(spark, source_dir, "shop_orders", "customers")
+    return P.order_gap_days(C.clean_orders(raw["shop_orders"]), raw["customers"])
+
+
+def product_pairs_copurchase(spark: SparkSession, source_dir: str) -> DataFrame:
+    return S.product_pairs_copurchase(_lines(spark, source_dir))
+
+
+def monthly_active_sellers(spark: SparkSession, source_dir: str) -> DataFrame:
+    c = cleaned_tables(spark, source_dir, "shop_orders", "order_items")
+    return O.monthly_active_sellers(c["order_items"], c["shop_orders"])
+
+
+def delivery_performance_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    c = cleaned_tables(spark, source_dir, "shop_orders", "customers")
+    return O.delivery_performance_by_state(c["shop_orders"], c["customers"])
+
+
+def late_delivery_rate_by_seller(spark: SparkSession, source_dir: str) -> DataFrame:
+    return O.late_delivery_rate_by_seller(_master(spark, source_dir))
+
+
+def approval_lag_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    return O.approval_lag_stats(cleaned_tables(spark, source_dir, "shop_orders")["shop_orders"])
+
+
+def seller_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
+    return O.seller_scorecard(_master(spark, source_dir))
+
+
+def top_sellers_per_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    c = cleaned_tables(spark, source_dir, "shop_orders", "order_items", "sellers")
+    return O.top_sellers_per_state(S.lines_of_clean_orders(c["order_items"], c["shop_orders"]), c["sellers"])
+
+
+def running_revenue_by_seller(spark: SparkSession, source_dir: str) -> DataFrame:
+    c = cleaned_tables(spark, source_dir, "shop_orders", "order_items")
+    return O.running_revenue_by_seller(c["order_items"], c["shop_orders"])
+
+
+def seller_customer_distance(spark: SparkSession, source_dir: str) -> DataFrame:
+    c = cleaned_tables(spark, source_dir)
+    return O.seller_customer_distance(M.master_table(c), c["geolocation"])
+
+
+def freight_share_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    return O.freight_share_by_state(_master(spark, source_dir))
+
+
+def geo_order_density(spark: SparkSession, source_dir: str) -> DataFrame:
+    return O.geo_order_density(_master(spark, source_dir))
+
+
+def review_response_time(spark: SparkSession, source_dir: str) -> DataFrame:
+    return O.review_response_time(cleaned_tables(spark, source_dir, "reviews")["reviews"])
+
+
+def daily_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    return S.daily_sales(_master(spark, source_dir))
+
+
+def monthly_category_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    return S.monthly_category_revenue(_master(spark, source_dir))
+
+
+def revenue_rollup_state_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return S.revenue_rollup_state_month(_master(spark, source_dir))
+
+
+def order_status_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
+    return S.order_status_funnel(cleaned_tables(spark, source_dir, "shop_orders")["shop_orders"])
+
+
+def payment_type_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    return S.payment_type_mix(cleaned_tables(spark, source_dir, "payments")["payments"])
+
+
+def installment_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    return S.installment_distribution(cleaned_tables(spark, source_dir, "payments")["payments"])
+
+
+def basket_size_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    c = cleaned_tables(spark, source_dir, "shop_orders", "order_items")
+    return S.basket_size_distribution(c["shop_orders"], c["order_items"])
+
+
+def top_products_by_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    return S.top_products_by_revenue(_lines(spark, source_dir))
+
+
+def category_price_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return S.category_price_percentiles(_master(spark, source_dir))
+
+
+def month_over_month_growth(spark: SparkSession, source_dir: str) -> DataFrame:
+    return S.month_over_month_growth(_master(spark, source_dir))
+
+
+def approx_distinct_persons_by_state_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = _load(spark, source_dir, "shop_orders", "customers")
+    return P.approx_distinct_persons_by_state_month(C.clean_orders(raw["shop_orders"]), raw["customers"])
+
+
+def approx_delivery_day_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    c = cleaned_tables(spark, source_dir, "shop_orders", "customers")
+    return O.approx_delivery_day_quantiles(c["shop_orders"], c["customers"])
+
+
+def heavy_hitter_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    return S.heavy_hitter_products(_lines(spark, source_dir))
+
+
+def geolocation_city_mode(spark: SparkSession, source_dir: str) -> DataFrame:
+    return S.geolocation_city_mode(_load(spark, source_dir, "geolocation")["geolocation"])
+
+
+# ---------------------------------------------------------------- audits
+def dedup_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    return A.dedup_audit(_load(spark, source_dir))
+
+
+def quarantine_rejected_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Writes the rejected rows (all raw columns) as quarantine tables below the
+    session's checkpoint folder and returns their listing read back from them."""
+    from tidyshop.session import work_dir
+
+    rejected = A.rejected_rows(_load(spark, source_dir))
+    out = work_dir(spark, "quarantine")
+    A.write_quarantine(rejected, out)
+    written = {n: spark.read.parquet(f"{out}/quarantine_{n}") for n in rejected}
+    return A.quarantine_listing(written)
+
+
+def orphan_references(spark: SparkSession, source_dir: str) -> DataFrame:
+    return A.orphan_references(cleaned_tables(spark, source_dir))
+
+
+def date_parse_failures(spark: SparkSession, source_dir: str) -> DataFrame:
+    return A.date_parse_failures(_load(spark, source_dir, "shop_orders", "order_items", "reviews"))
+
+
+def text_repair_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    return A.text_repair_changes(_load(spark, source_dir, "customers", "sellers", "reviews", "geolocation"))
+
+
+def duplicate_key_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return A.duplicate_key_conflicts(_load(spark, source_dir, "shop_orders", "customers", "sellers", "products", "reviews"))
+
+
+def zip_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    c = cleaned_tables(spark, source_dir, "customers", "geolocation")
+    return A.zip_coverage(c["customers"], c["geolocation"])
+
+
+def category_translation_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = _load(spark, source_dir, "products", "product_translation")
+    return A.category_translation_coverage(C.apply_steps(raw["products"], C.PRODUCT_STEPS), raw["product_translation"])

@@ -53,7 +53,7 @@ def distinct_whole_rows(reason: str = "duplicate_row") -> Step:
 
 
 def _data_cols(df: DataFrame) -> list[str]:
-    return [c for c in df.columns if c not in (ORDER_COL, REASON_COL, "_alive")]
+    return [c for c in df.columns if c not in (ORDER_COL, REASON_COL, "_alive") and not c.startswith("_raw__")]
 
 
 def apply_steps(df: DataFrame, steps: Sequence[Step]) -> DataFrame:
