@@ -24,7 +24,13 @@ ISO_TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}([ T]\d{2}:\d{2}:\d{2}(\.\d{1,9})?)?
 
 def parse_timestamp(col: Column | str) -> Column:
     """Parse ISO date text into ``timestamp_ntz``; anything else becomes null."""
-    c = F.col(col) if isinstance(col, str) else col
+    if isinstance(col, str):
+        s = "CAST(`" + col.replace("`", "``") + "` AS STRING)"
+        return F.expr(
+            f"CASE WHEN {s} RLIKE '{ISO_TIMESTAMP_PATTERN.replace(chr(92), chr(92) * 2)}' "
+            f"AND {s} NOT IN ('########', 'nan', 'NaN') THEN try_cast({s} AS TIMESTAMP_NTZ) END"
+        )
+    c = col
     s = c.cast("string")
     ok = s.rlike(ISO_TIMESTAMP_PATTERN) & ~s.isin(*DATE_SENTINELS)
     return F.when(ok, s.try_cast("timestamp_ntz"))

@@ -39,10 +39,23 @@ CORRECTED_RULES: tuple[tuple[str, str], ...] = tuple(
 MASKED_SECOND_CHARS: tuple[str, ...] = ("¢", "ª", "´", "¼")
 
 
+def _sql_str(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def repair_sql(expr: str, rules: tuple[tuple[str, str], ...] = REPAIR_RULES) -> str:
+    """SQL text applying the ordered replacement rules to ``expr``."""
+    out = f"CAST({expr} AS STRING)"
+    for old, new in rules:
+        out = f"replace({out}, {_sql_str(old)}, {_sql_str(new)})"
+    return out
+
+
 def repair_text(col: Column | str, rules: tuple[tuple[str, str], ...] = REPAIR_RULES) -> Column:
     """Apply the ordered replacement rules to a string column; null stays null."""
-    c = F.col(col) if isinstance(col, str) else col
-    out = c.cast("string")
+    if isinstance(col, str):
+        return F.expr(repair_sql("`" + col.replace("`", "``") + "`", rules))
+    out = col.cast("string")
     for old, new in rules:
         out = F.replace(out, F.lit(old), F.lit(new))
     return out

@@ -2,8 +2,8 @@
 
 Every predicate is false for a missing value: null, and NaN for floating-point
 columns (Spark orders NaN above every number, so ``NaN >= 0`` would otherwise pass).
-Bounds are inclusive. Use them inside ``where``; ``F.coalesce(pred, False)`` gives a
-strict boolean when a flag column is needed.
+Bounds are inclusive. A predicate may be null for a null input; ``where`` drops such
+rows, and ``F.coalesce(pred, False)`` gives a strict boolean for flag columns.
 """
 
 from __future__ import annotations
@@ -20,14 +20,14 @@ def _num_ok(c: Column) -> Column:
 
 def in_range(c: Column, low: float, high: float) -> Column:
     """``low <= c <= high``; null and NaN fail."""
-    return F.coalesce(_num_ok(c) & c.between(low, high), F.lit(False))
+    return _num_ok(c) & c.between(low, high)
 
 
 def nonnegative(c: Column) -> Column:
     """``c >= 0``; null and NaN fail."""
-    return F.coalesce(_num_ok(c) & (c >= 0), F.lit(False))
+    return _num_ok(c) & (c >= 0)
 
 
 def in_set(c: Column, values: Iterable[str]) -> Column:
     """Exact, case-sensitive membership; null fails."""
-    return F.coalesce(c.isin(*list(values)), F.lit(False))
+    return c.isNotNull() & c.isin(*list(values))

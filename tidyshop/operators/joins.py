@@ -29,8 +29,12 @@ def left_join(
     out = []
     for c in left.columns:
         name = c + suffixes[0] if c in clash else c
-        out.append(F.col("_l." + c).alias(name))
+        out.append(f"_l.{_q(c)} AS {_q(name)}")
     for c in r_cols:
         name = c + suffixes[1] if c in clash else c
-        out.append(F.col("_r." + c).alias(name))
-    return joined.select(*out)
+        out.append(f"_r.{_q(c)} AS {_q(name)}")
+    return joined.selectExpr(*out)
+
+
+def _q(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"

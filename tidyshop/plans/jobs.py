@@ -11,9 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidyshop import ORDER_COL
 from tidyshop.operators.profile import quality_report as _quality_report
+from tidyshop.plans import audits as A
 from tidyshop.plans import cleaners as C
 from tidyshop.plans import master as M
+from tidyshop.plans import operations as O
+from tidyshop.plans import persons as P
 from tidyshop.plans import rollups as R
+from tidyshop.plans import sales as S
 from tidyshop.sources.load import load_report, load_tables
 from tidyshop.sources.schemas import TABLE_NAMES
 
@@ -111,10 +115,6 @@ def join_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- analytics
-from tidyshop.plans import audits as A  # noqa: E402
-from tidyshop.plans import operations as O  # noqa: E402
-from tidyshop.plans import persons as P  # noqa: E402
-from tidyshop.plans import sales as S  # noqa: E402
 
 
 def _master(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -323,3 +323,36 @@ def zip_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
 def category_translation_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     raw = _load(spark, source_dir, "products", "product_translation")
     return A.category_translation_coverage(C.apply_steps(raw["products"], C.PRODUCT_STEPS), raw["product_translation"])
+
+
+# ---------------------------------------------------------------- outputs
+def _export_dir(spark: SparkSession) -> str:
+    from tidyshop.session import work_dir
+
+    return work_dir(spark, "prepared")
+
+
+def export_cleaned_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Writes every loaded table (cleaned where a cleaner exists) as CSV below the
+    session's checkpoint folder; returns rows written per table."""
+    from tidyshop.plans.prepare import export_cleaned_tables as _export
+
+    written = _export(cleaned_tables(spark, source_dir), _export_dir(spark))
+    return spark.createDataFrame(written, "table_name string, row_count bigint")
+
+
+def export_master(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Writes the master table as CSV below the session's checkpoint folder."""
+    from tidyshop.plans.prepare import export_master as _export
+
+    cleaned = cleaned_tables(spark, source_dir)
+    result = _export(M.master_table(cleaned) if "shop_orders" in cleaned else None, _export_dir(spark))
+    rows = [] if result is None else [result]
+    return spark.createDataFrame(rows, "row_count bigint, column_count bigint")
+
+
+def prepare_all(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The whole preparation, written below the session's checkpoint folder."""
+    from tidyshop.plans.prepare import prepare_all as _prepare
+
+    return _prepare(spark, source_dir, _export_dir(spark))

@@ -90,20 +90,36 @@ _PHYSICAL_ORDER: tuple[tuple[str, str], ...] = (
 )
 
 
+def _logical_columns(orders_cols: list[str], sides: dict[str, DataFrame]) -> list[str] | None:
+    """Column names of the logical join order, or None when names clash (then the
+    logical plan itself decides the suffixes)."""
+    cols = list(orders_cols)
+    for _, table, key in JOIN_STAGES:
+        if table in sides and key in cols:
+            right = [c for c in sides[table].columns if c != key]
+            if set(right) & set(cols):
+                return None
+            cols += right
+    if {"price", "freight_value"} <= set(cols):
+        cols.append("order_item_total")
+    if {"order_purchase_timestamp", "order_delivered_customer_date"} <= set(cols):
+        cols.append("delivery_days")
+    return cols
+
+
 def master_table(cleaned: dict[str, DataFrame]) -> DataFrame:
     """The master table from whichever cleaned tables are present."""
-    logical = master_stages(cleaned)[-1][1]
+    if "shop_orders" not in cleaned:
+        raise ValueError("the master table needs the orders table")
     sides = _right_sides(cleaned)
     m = cleaned["shop_orders"].drop(ORDER_COL)
+    logical = _logical_columns(m.columns, sides)
+    if logical is None:
+        return master_stages(cleaned)[-1][1]
     for table, key in _PHYSICAL_ORDER:
         if table in sides and key in m.columns:
-            if (set(m.columns) & set(sides[table].columns)) - {key}:
-                return logical  # clashing names: keep the logical order and its suffixes
             m = left_join(m, sides[table], key, null_safe=table not in ("payments", "reviews"))
-    m = _derive(m)
-    if sorted(m.columns) != sorted(logical.columns):
-        return logical
-    return m.select(*logical.columns)
+    return _derive(m).select(*logical)
 
 
 def join_audit(cleaned: dict[str, DataFrame]) -> DataFrame:

@@ -86,7 +86,7 @@ def mark_steps(df: DataFrame, steps: Sequence[Step]) -> DataFrame:
             df = df.withColumns(s.columns(df))
             continue
         if s.kind == "filter":
-            drop = alive & ~s.predicate()
+            drop = alive & ~F.coalesce(s.predicate(), F.lit(False))
         else:
             keys = list(s.keys) if s.kind == "dedup_key" else _data_cols(df)
             df = df.withColumn("_alive", alive)

@@ -37,8 +37,28 @@ class LoadOutcome:
     error: str | None = None
 
 
+def _sql_literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+_TOKEN_LIST = ", ".join(_sql_literal(t) for t in NULL_TOKENS)
+
+
+def _quote(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def null_tokens_sql(expr: str, dtype: T.DataType) -> str:
+    """SQL text: null for a text null token or a floating-point NaN, else ``expr``."""
+    if isinstance(dtype, T.StringType):
+        return f"CASE WHEN {expr} IN ({_TOKEN_LIST}) THEN NULL ELSE {expr} END"
+    if isinstance(dtype, (T.DoubleType, T.FloatType)):
+        return f"CASE WHEN isnan({expr}) THEN NULL ELSE {expr} END"
+    return expr
+
+
 def null_tokens_to_null(c: Column, dtype: T.DataType) -> Column:
-    """Null for a text null token or a floating-point NaN, the value otherwise."""
+    """Column form of ``null_tokens_sql``."""
     if isinstance(dtype, T.StringType):
         return F.when(~c.isin(*NULL_TOKENS), c)
     if isinstance(dtype, (T.DoubleType, T.FloatType)):
@@ -46,25 +66,26 @@ def null_tokens_to_null(c: Column, dtype: T.DataType) -> Column:
     return c
 
 
-def _conform(df: DataFrame, schema: T.StructType) -> list[Column]:
-    """Declared columns in declared order, then any extra columns as they are."""
+def _conform(df: DataFrame, schema: T.StructType) -> list[str]:
+    """SQL projections: declared columns in declared order (null tokens nulled, cast
+    with ``try_cast`` when the stored type differs, null when absent), then any extra
+    columns as they are. Built as text so the whole projection is one plan call."""
     present = {f.name: f.dataType for f in df.schema.fields}
-    cols: list[Column] = []
+    exprs: list[str] = []
     for field in schema.fields:
+        name, target = field.name, field.dataType.simpleString()
         if field.name in present:
-            c = F.col(field.name)
-            if present[field.name] != field.dataType:
-                if isinstance(present[field.name], T.StringType):
-                    c = null_tokens_to_null(c, present[field.name])
-                c = c.try_cast(field.dataType)
+            e = _quote(name)
+            if present[name] != field.dataType:
+                e = f"try_cast({null_tokens_sql(e, present[name])} AS {target})"
         else:
-            c = F.lit(None).cast(field.dataType)
-        cols.append(null_tokens_to_null(c, field.dataType).alias(field.name))
+            e = f"CAST(NULL AS {target})"
+        exprs.append(f"{null_tokens_sql(e, field.dataType)} AS {_quote(name)}")
     declared = set(schema.names)
     for f in df.schema.fields:
         if f.name not in declared and not f.name.startswith("_"):
-            cols.append(null_tokens_to_null(F.col(f.name), f.dataType).alias(f.name))
-    return cols
+            exprs.append(f"{null_tokens_sql(_quote(f.name), f.dataType)} AS {_quote(f.name)}")
+    return exprs
 
 
 def _with_positions(raw: DataFrame, row_in_file: Column) -> DataFrame:
@@ -90,7 +111,7 @@ def read_parquet_table(spark: SparkSession, path: str, schema: T.StructType) ->
     """Read one Parquet data set (a file or a folder of files) as a raw table."""
     raw = spark.read.parquet(path)
     positioned = _with_positions(raw, F.col("_metadata.row_index"))
-    return positioned.select(*_conform(positioned, schema), ORDER_COL)
+    return positioned.selectExpr(*_conform(positioned, schema), ORDER_COL)
 
 
 def read_csv_table(spark: SparkSession, path: str, schema: T.StructType, multi_line: bool = True) -> DataFrame:
@@ -120,7 +141,7 @@ def read_csv_table(spark: SparkSession, path: str, schema: T.StructType, multi_l
         .withColumn(ORDER_COL, F.col("_offset") + F.col("_mono") - F.col("_first"))
         .drop("_file", "_fname", "_offset", "_mono", "_first")
     )
-    return positioned.select(*_conform(positioned, schema), ORDER_COL)
+    return positioned.selectExpr(*_conform(positioned, schema), ORDER_COL)
 
 
 def table_path(source_dir: str, name: str, fmt: str = "parquet") -> str:
