@@ -1,0 +1 @@
+"""Clustering, prediction and recommendation on the prepared tables (Spark ML)."""
