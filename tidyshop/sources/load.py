@@ -107,9 +107,10 @@ def _with_positions(raw: DataFrame, row_in_file: Column) -> DataFrame:
     )
 
 
-def read_parquet_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read one Parquet data set (a file or a folder of files) as a raw table."""
-    raw = spark.read.parquet(path)
+def read_parquet_table(spark: SparkSession, path: str | list[str], schema: T.StructType) -> DataFrame:
+    """Read one Parquet data set (a file, a folder of files or a list of files) as a
+    raw table."""
+    raw = spark.read.parquet(*([path] if isinstance(path, str) else path))
     positioned = _with_positions(raw, F.col("_metadata.row_index"))
     return positioned.selectExpr(*_conform(positioned, schema), ORDER_COL)
 
