@@ -35,7 +35,10 @@ def _with_reviews(feats: DataFrame, orders: DataFrame, reviews_per_order: DataFr
 def churn_scores(orders: DataFrame, reviews_per_order: DataFrame, horizon_days: int = 180, seed: int = 7):
     """(scores per person, held-out area under ROC). Scores: customer_unique_id,
     churn_probability, and the features used."""
-    last = orders.agg(F.max("order_purchase_timestamp")).scalar()
+    # One timestamp, fetched as a literal: plans handed to Spark ML should not carry
+    # scalar subqueries.
+    last_value = orders.agg(F.max("order_purchase_timestamp")).first()[0]
+    last = F.lit(last_value).cast("timestamp_ntz")
     cutoff = F.timestamp_add("DAY", F.lit(-horizon_days), last)
     later = orders.where(F.col("order_purchase_timestamp") > cutoff).select("customer_unique_id").distinct()
     train = _with_reviews(rfm_features(orders, cutoff), orders, reviews_per_order, cutoff).join(
