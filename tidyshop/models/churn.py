@@ -32,9 +32,11 @@ def _with_reviews(feats: DataFrame, orders: DataFrame, reviews_per_order: DataFr
     return feats.join(scores, "customer_unique_id", "left").fillna({"avg_review_score": 3.0})
 
 
-def churn_scores(orders: DataFrame, reviews_per_order: DataFrame, horizon_days: int = 180, seed: int = 7):
-    """(scores per person, held-out area under ROC). Scores: customer_unique_id,
-    churn_probability, and the features used."""
+def churn_scores(
+    orders: DataFrame, reviews_per_order: DataFrame, horizon_days: int = 180, seed: int = 7, evaluate: bool = True
+):
+    """(scores per person, held-out area under ROC or None when ``evaluate`` is off).
+    Scores: customer_unique_id, churn_probability, and the features used."""
     # One timestamp, fetched as a literal: plans handed to Spark ML should not carry
     # scalar subqueries.
     last_value = orders.agg(F.max("order_purchase_timestamp")).first()[0]
@@ -51,9 +53,11 @@ def churn_scores(orders: DataFrame, reviews_per_order: DataFrame, horizon_days:
         LogisticRegression(featuresCol="_x", labelCol="label", maxIter=50, regParam=0.01),
     ])
     model = pipeline.fit(train.where(~held_out))
-    auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(
-        model.transform(train.where(held_out))
-    )
+    auc = None
+    if evaluate:
+        auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(
+            model.transform(train.where(held_out))
+        )
     now = _with_reviews(rfm_features(orders, last), orders, reviews_per_order, last)
     scored = model.transform(now).select(
         "customer_unique_id", *FEATURES, vector_to_array("probability")[1].alias("churn_probability")

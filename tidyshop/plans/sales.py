@@ -73,8 +73,8 @@ def order_status_funnel(clean_orders: DataFrame) -> DataFrame:
 
 def payment_type_mix(clean_payments: DataFrame) -> DataFrame:
     """Payments, value and share of all value per normalised payment type. The grand
-    total is a scalar subquery, evaluated once."""
-    total = clean_payments.agg(F.sum("payment_value")).scalar()
+    total is one number, computed first and used as a literal."""
+    total = F.lit(clean_payments.agg(F.sum("payment_value")).first()[0]).cast("double")
     return (
         clean_payments.groupBy("payment_type")
         .agg(F.count(F.lit(1)).alias("payments"), F.sum("payment_value").alias("total_value"))
@@ -120,8 +120,8 @@ def heavy_hitter_products(lines: DataFrame, min_share: float = 0.005) -> DataFra
     """Products holding at least ``min_share`` of all lines, with their line counts.
 
     Counts are exact: a two-phase aggregate moves one partial count per product and
-    partition. The total is a scalar subquery."""
-    n = lines.agg(F.count(F.lit(1))).scalar()
+    partition. The total line count is computed first and used as a literal."""
+    n = F.lit(lines.agg(F.count(F.lit(1))).first()[0])
     return (
         lines.groupBy("product_id")
         .agg(F.count(F.lit(1)).alias("lines"))
