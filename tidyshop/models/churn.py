@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidyshop.models.features import rfm_features
+from tidyshop.session import checkpoint_root
 
 FEATURES = ("recency_days", "frequency", "monetary", "tenure_days", "avg_review_score")
 
@@ -46,6 +47,10 @@ def churn_scores(
     train = _with_reviews(rfm_features(orders, cutoff), orders, reviews_per_order, cutoff).join(
         later.withColumn("_back", F.lit(1)), "customer_unique_id", "left"
     ).withColumn("label", F.when(F.col("_back").isNull(), 1.0).otherwise(0.0))
+    # Lineage is cut before fitting: the model reads a checkpointed table in the
+    # session's shared checkpoint folder instead of re-running the feature plan.
+    checkpoint_root(orders.sparkSession)
+    train = train.checkpoint()
     held_out = F.abs(F.xxhash64("customer_unique_id")) % 5 == 0
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=list(FEATURES), outputCol="_raw"),
@@ -58,7 +63,7 @@ def churn_scores(
         auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(
             model.transform(train.where(held_out))
         )
-    now = _with_reviews(rfm_features(orders, last), orders, reviews_per_order, last)
+    now = _with_reviews(rfm_features(orders, last), orders, reviews_per_order, last).checkpoint()
     scored = model.transform(now).select(
         "customer_unique_id", *FEATURES, vector_to_array("probability")[1].alias("churn_probability")
     )
