@@ -10,15 +10,14 @@ id, and the held-out area under the ROC curve is returned with the model.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidyshop.models.features import rfm_features
-from tidyshop.session import checkpoint_root
 
 FEATURES = ("recency_days", "frequency", "monetary", "tenure_days", "avg_review_score")
 
@@ -47,15 +46,13 @@ def churn_scores(
     train = _with_reviews(rfm_features(orders, cutoff), orders, reviews_per_order, cutoff).join(
         later.withColumn("_back", F.lit(1)), "customer_unique_id", "left"
     ).withColumn("label", F.when(F.col("_back").isNull(), 1.0).otherwise(0.0))
-    # Lineage is cut before fitting: the model reads a checkpointed table in the
-    # session's shared checkpoint folder instead of re-running the feature plan.
-    checkpoint_root(orders.sparkSession)
-    train = train.checkpoint()
     held_out = F.abs(F.xxhash64("customer_unique_id")) % 5 == 0
+    # Gradient-boosted trees: no scaling needed, and the fitted model keeps no training
+    # summary bound to the session (such a summary stops the model from being shipped
+    # to executors once the session has used observed metrics).
     pipeline = Pipeline(stages=[
-        VectorAssembler(inputCols=list(FEATURES), outputCol="_raw"),
-        StandardScaler(inputCol="_raw", outputCol="_x", withMean=True, withStd=True),
-        LogisticRegression(featuresCol="_x", labelCol="label", maxIter=50, regParam=0.01),
+        VectorAssembler(inputCols=list(FEATURES), outputCol="_x"),
+        GBTClassifier(featuresCol="_x", labelCol="label", maxIter=30, maxDepth=4, seed=seed),
     ])
     model = pipeline.fit(train.where(~held_out))
     auc = None
@@ -63,7 +60,7 @@ def churn_scores(
         auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(
             model.transform(train.where(held_out))
         )
-    now = _with_reviews(rfm_features(orders, last), orders, reviews_per_order, last).checkpoint()
+    now = _with_reviews(rfm_features(orders, last), orders, reviews_per_order, last)
     scored = model.transform(now).select(
         "customer_unique_id", *FEATURES, vector_to_array("probability")[1].alias("churn_probability")
     )
