@@ -5,14 +5,19 @@ computed from orders up to the cut-off and the label says whether the person ord
 after it. The fitted model then scores every person with features as of the last
 purchase date. Persons are split into training and held-out sets by a hash of their
 id, and the held-out area under the ROC curve is returned with the model.
+
+The fitted logistic-regression model keeps a training summary tied to its session;
+if that session has already collected observed metrics (``DataFrame.observe``), the
+model cannot be shipped to executors. Run it in a session that has not, for example
+``tidyshop.session.isolated_session`` as the model jobs do.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -47,12 +52,10 @@ def churn_scores(
         later.withColumn("_back", F.lit(1)), "customer_unique_id", "left"
     ).withColumn("label", F.when(F.col("_back").isNull(), 1.0).otherwise(0.0))
     held_out = F.abs(F.xxhash64("customer_unique_id")) % 5 == 0
-    # Gradient-boosted trees: no scaling needed, and the fitted model keeps no training
-    # summary bound to the session (such a summary stops the model from being shipped
-    # to executors once the session has used observed metrics).
     pipeline = Pipeline(stages=[
-        VectorAssembler(inputCols=list(FEATURES), outputCol="_x"),
-        GBTClassifier(featuresCol="_x", labelCol="label", maxIter=30, maxDepth=4, seed=seed),
+        VectorAssembler(inputCols=list(FEATURES), outputCol="_raw"),
+        StandardScaler(inputCol="_raw", outputCol="_x", withMean=True, withStd=True),
+        LogisticRegression(featuresCol="_x", labelCol="label", maxIter=50, regParam=0.01),
     ])
     model = pipeline.fit(train.where(~held_out))
     auc = None

@@ -55,3 +55,16 @@ def work_dir(spark: SparkSession, *parts: str, fresh: bool = False) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.removeprefix("file:"), exist_ok=True)
     return path
+
+
+def isolated_session(spark: SparkSession) -> SparkSession:
+    """A new session on the same SparkContext with the caller's runtime SQL settings
+    (shuffle partitions, time zone, adaptive execution, ...) but its own SQL state."""
+    fresh = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if key.startswith("spark.sql.") or key == _CHECKPOINT_KEY:
+            try:
+                fresh.conf.set(key, value)
+            except Exception:  # static settings cannot be changed at runtime; they are shared anyway
+                pass
+    return fresh
