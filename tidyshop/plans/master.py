@@ -122,18 +122,93 @@ def master_table(cleaned: dict[str, DataFrame]) -> DataFrame:
     return _derive(m).select(*logical)
 
 
+def _key_counts(df: DataFrame, key: str, name: str) -> DataFrame:
+    """Rows per key value (null is a key value, as in the null-safe joins)."""
+    return df.groupBy(F.col(key).alias(f"_{name}_k")).agg(F.count(F.lit(1)).alias(f"_{name}_n"))
+
+
+def _ns_left(left: DataFrame, right: DataFrame, lkey: str, rkey: str) -> DataFrame:
+    return left.join(right, left[lkey].eqNullSafe(right[rkey]), "left")
+
+
+def _stage_columns(orders_cols: list[str], sides: dict[str, DataFrame]) -> list[tuple[str, int]]:
+    """(stage, column count) in logical order, from the schemas alone."""
+    cols = list(orders_cols)
+    out = [("start", len(cols))]
+    for stage, table, key in JOIN_STAGES:
+        if table in sides and key in cols:
+            cols += [c for c in sides[table].columns if c != key]
+            out.append((stage, len(cols)))
+    derived = int({"price", "freight_value"} <= set(cols)) + int(
+        {"order_purchase_timestamp", "order_delivered_customer_date"} <= set(cols)
+    )
+    out.append(("final", len(cols) + derived))
+    return out
+
+
 def join_audit(cleaned: dict[str, DataFrame]) -> DataFrame:
     """Rows and columns of the master after each stage, exposing fan-out.
 
-    Each stage is counted by its own aggregate; identical join sub-plans are shared
-    by Spark's exchange reuse, so the joins are not recomputed per stage."""
-    out = None
-    for i, (stage, df) in enumerate(master_stages(cleaned), start=1):
-        row = df.agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(i).cast("int").alias("stage_no"),
-            F.lit(stage).alias("stage"),
-            F.col("row_count").cast("bigint"),
-            F.lit(len(df.columns)).cast("bigint").alias("column_count"),
+    Row counts are derived, not materialised. Each right side that can repeat a key
+    (customers per customer_id, products per product_id, sellers per seller_id) is
+    reduced to a row count per key, and each stage's size follows at order grain: an
+    order with c customer matches and lines 1..n, line i having p_i product and s_i
+    seller matches, yields c * sum(max(1, p_i) * max(1, s_i)) rows (c * 1 without
+    lines). The payment and review summaries are grouped by order_id and the location
+    lookup keeps one row per prefix, so those stages never multiply rows. No stage's
+    wide join is built; the audit costs a few aggregates over keys whatever the
+    fan-out. Column counts come from the schemas.
+    """
+    if "shop_orders" not in cleaned:
+        raise ValueError("the master table needs the orders table")
+    sides = {n: cleaned[n].drop(ORDER_COL) for n in ("customers", "order_items", "products", "sellers") if n in cleaned}
+    for name, schema_of in (("payments", payments_per_order), ("reviews", reviews_per_order), ("geolocation", customer_geo_lookup)):
+        if name in cleaned:
+            sides[name] = schema_of(cleaned[name])
+    stages = _stage_columns(cleaned["shop_orders"].drop(ORDER_COL).columns, sides)
+    present = {name for name, _ in stages}
+    one = F.lit(1).cast("bigint")
+
+    def mult(c: str) -> F.Column:
+        return F.greatest(F.coalesce(F.col(c), F.lit(0)), one)
+
+    o = cleaned["shop_orders"].select("order_id", "customer_id")
+    c_factor = F.lit(1)
+    if "customers" in present:
+        o = _ns_left(o, _key_counts(sides["customers"], "customer_id", "c"), "customer_id", "_c_k")
+        c_factor = mult("_c_n")
+    line_sizes: dict[str, F.Column] = {}
+    if "order_items" in present:
+        items = sides["order_items"].select("order_id", "product_id", "seller_id")
+        p_mult = s_mult = F.lit(1)
+        if "products" in present:
+            items = _ns_left(items, _key_counts(sides["products"], "product_id", "p"), "product_id", "_p_k")
+            p_mult = mult("_p_n")
+        if "sellers" in present:
+            items = _ns_left(items, _key_counts(sides["sellers"], "seller_id", "s"), "seller_id", "_s_k")
+            s_mult = mult("_s_n")
+        per_order = items.groupBy(F.col("order_id").alias("_i_k")).agg(
+            F.count(F.lit(1)).alias("_i_n"), F.sum(p_mult).alias("_ip_n"), F.sum(p_mult * s_mult).alias("_ips_n")
         )
-        out = row if out is None else out.unionByName(row)
-    return out
+        o = _ns_left(o, per_order, "order_id", "_i_k")
+        line_sizes = {
+            "order_items": mult("_i_n"),
+            "products": F.when(F.col("_i_n").isNull(), one).otherwise(F.col("_ip_n")),
+            "sellers": F.when(F.col("_i_n").isNull(), one).otherwise(F.col("_ips_n")),
+        }
+    line_part = F.lit(1)
+    sizes = []
+    for name, _ in stages:
+        line_part = line_sizes.get(name, line_part)
+        sizes.append(F.lit(1) if name == "start" else c_factor * line_part)
+    sums = o.agg(*[F.sum(e).cast("bigint").alias(f"_s{i}") for i, e in enumerate(sizes)])
+    rows = [
+        F.struct(
+            F.lit(i + 1).cast("int").alias("stage_no"),
+            F.lit(name).alias("stage"),
+            F.coalesce(F.col(f"_s{i}"), F.lit(0)).cast("bigint").alias("row_count"),
+            F.lit(ncols).cast("bigint").alias("column_count"),
+        )
+        for i, (name, ncols) in enumerate(stages)
+    ]
+    return sums.select(F.explode(F.array(*rows)).alias("_r")).select("_r.*")
