@@ -122,3 +122,30 @@ def test_model_jobs_run(spark, data_root):
     assert MJ.product_recommendations(spark, src).count() >= 0
     seg = MJ.customer_segments_kmeans(spark, src)
     assert seg.where("segment < 0 OR segment > 4").count() == 0
+
+
+def test_churn_expression_scores_equal_model_transform(spark):
+    from pyspark.ml import Pipeline
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.feature import StandardScaler, VectorAssembler
+    from pyspark.ml.functions import vector_to_array
+
+    from tidyshop.models.churn import FEATURES, _margin
+    from tidyshop.session import isolated_session
+
+    fresh = isolated_session(spark)
+    rng = random.Random(3)
+    rows = [(float(rng.randint(0, 400)), float(rng.randint(1, 4)), rng.uniform(0, 900), rng.uniform(0, 700),
+             float(rng.randint(1, 5)), float(rng.random() < 0.6)) for _ in range(300)]
+    rows = [r[:3] + (r[3], 3.0, r[5]) if i % 10 == 0 else r for i, r in enumerate(rows)]
+    df = fresh.createDataFrame(rows, ", ".join(f"{c} double" for c in FEATURES) + ", label double")
+    model = Pipeline(stages=[
+        VectorAssembler(inputCols=list(FEATURES), outputCol="_raw"),
+        StandardScaler(inputCol="_raw", outputCol="_x", withMean=True, withStd=True),
+        LogisticRegression(featuresCol="_x", labelCol="label", maxIter=50, regParam=0.01),
+    ]).fit(df)
+    margin = _margin(model)
+    got = model.transform(df).select(
+        vector_to_array("probability")[1].alias("a"), (F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))).alias("b")
+    ).collect()
+    assert all(abs(r["a"] - r["b"]) < 1e-9 for r in got)

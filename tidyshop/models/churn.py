@@ -6,10 +6,12 @@ after it. The fitted model then scores every person with features as of the last
 purchase date. Persons are split into training and held-out sets by a hash of their
 id, and the held-out area under the ROC curve is returned with the model.
 
-The fitted logistic-regression model keeps a training summary tied to its session;
-if that session has already collected observed metrics (``DataFrame.observe``), the
-model cannot be shipped to executors. Run it in a session that has not, for example
-``tidyshop.session.isolated_session`` as the model jobs do.
+Scoring does not ship the fitted model: the churn probability is written as a native
+expression from the fitted scaler (mean, deviation) and regression (weights,
+intercept), so it runs in whole-stage codegen. This also keeps scoring independent
+of the session's state: a fitted logistic-regression model holds a training summary
+tied to its session, which cannot be serialized once that session has collected
+observed metrics.
 """
 
 from __future__ import annotations
@@ -18,7 +20,6 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -58,13 +59,27 @@ def churn_scores(
         LogisticRegression(featuresCol="_x", labelCol="label", maxIter=50, regParam=0.01),
     ])
     model = pipeline.fit(train.where(~held_out))
+    margin = _margin(model)
     auc = None
     if evaluate:
-        auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(
-            model.transform(train.where(held_out))
+        auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="_margin").evaluate(
+            train.where(held_out).select("label", margin.alias("_margin"))
         )
     now = _with_reviews(rfm_features(orders, last), orders, reviews_per_order, last)
-    scored = model.transform(now).select(
-        "customer_unique_id", *FEATURES, vector_to_array("probability")[1].alias("churn_probability")
+    scored = now.select(
+        "customer_unique_id", *FEATURES, (F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))).alias("churn_probability")
     )
     return scored, auc
+
+
+def _margin(model) -> F.Column:
+    """intercept + sum(w_i * (x_i - mean_i) / std_i), as the fitted pipeline computes it
+    (a feature with zero deviation scales to 0)."""
+    scaler, lr = model.stages[1], model.stages[2]
+    mean, std = scaler.mean.toArray(), scaler.std.toArray()
+    weights = lr.coefficients.toArray()
+    out = F.lit(float(lr.intercept))
+    for name, w, m, sd in zip(FEATURES, weights, mean, std):
+        if sd != 0:
+            out = out + F.lit(float(w / sd)) * (F.col(name).cast("double") - F.lit(float(m)))
+    return out
