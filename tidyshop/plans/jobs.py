@@ -366,3 +366,18 @@ def master_incremental_merge(spark: SparkSession, source_dir: str) -> DataFrame:
 
     files = {t: data_set_files(f"{source_dir}/{t}.parquet") for t in TABLE_NAMES}
     return apply_batches(spark, {t: f for t, f in files.items() if f}, work_dir(spark, "master_store", fresh=True))
+
+
+def final_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows and columns of every cleaned table (product_translation as loaded) and of
+    the master, without writing anything: the closing summary of a preparation run."""
+    from tidyshop.operators.profile import table_shape
+
+    cleaned = cleaned_tables(spark, source_dir)
+    parts = [table_shape(df, name) for name, df in cleaned.items()]
+    if "shop_orders" in cleaned:
+        parts.append(table_shape(M.master_table(cleaned), "master"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
