@@ -43,7 +43,9 @@ def value_rank_counts(df: DataFrame, col: str, partitions: int | None = None) ->
             yield pdf
 
     local = ranged.mapInPandas(running_before, schema)
-    totals = local.groupBy("_pid").agg(F.sum("n_equal").alias("_pt"))
+    # Per-partition totals by a JVM aggregate over the same ranged data, so the pandas
+    # pass runs once.
+    totals = ranged.groupBy("_pid").agg(F.sum("n_equal").alias("_pt"))
     earlier = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     everything = Window.partitionBy(F.lit(0))
     offsets = totals.select(

@@ -3,9 +3,9 @@
 A window ``lag() OVER (PARTITION BY key ORDER BY t)`` holds each key in one task, so a
 key with a large share of the rows becomes the straggler. Here rows are range
 partitioned on (key, t): a hot key's range is split over several partitions. A
-pandas pass over each sorted partition emits the in-partition gaps plus the first and
-last row of the partition; a table of those boundary rows (two per partition, so its
-size is bounded by the partition count) supplies the gaps that cross partitions.
+pandas pass over each sorted partition emits the in-partition gaps; the first and last row
+of every partition (a JVM aggregate, one row per partition, so its size is bounded by
+the partition count) supply the gaps that cross partitions.
 """
 
 from __future__ import annotations
@@ -29,24 +29,13 @@ def consecutive_gaps(df: DataFrame, key: str, t: str, partitions: int | None = N
     ranged = (
         base.repartitionByRange(parts, "k", "t").sortWithinPartitions("k", "t").withColumn("pid", F.spark_partition_id())
     )
-    out_schema = T.StructType([
-        T.StructField("kind", T.StringType()),  # "gap", "first" or "last"
-        T.StructField("pid", T.IntegerType()),
-        T.StructField("k", T.StringType()),
-        T.StructField("t", T.DoubleType()),
-        T.StructField("gap", T.DoubleType()),
-    ])
+    out_schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("gap", T.DoubleType())])
 
     def gaps(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         prev_k = prev_t = None
-        first = None
-        pid = None
         for pdf in batches:
             if pdf.empty:
                 continue
-            pid = int(pdf["pid"].iloc[0])
-            if first is None:
-                first = (pdf["k"].iloc[0], float(pdf["t"].iloc[0]))
             k = pdf["k"].to_numpy(dtype=object)
             tv = pdf["t"].to_numpy(dtype="float64")
             pk = pd.Series(k).shift(1).to_numpy(dtype=object)
@@ -54,22 +43,17 @@ def consecutive_gaps(df: DataFrame, key: str, t: str, partitions: int | None = N
             if prev_k is not None:
                 pk[0], pt[0] = prev_k, prev_t
             same = pk == k
-            yield pd.DataFrame({"kind": "gap", "pid": pid, "k": k[same], "t": tv[same], "gap": tv[same] - pt[same]})
+            yield pd.DataFrame({"k": k[same], "gap": tv[same] - pt[same]})
             prev_k, prev_t = k[-1], float(tv[-1])
-        if first is not None:
-            yield pd.DataFrame({
-                "kind": ["first", "last"], "pid": [pid, pid], "k": [first[0], prev_k],
-                "t": [first[1], prev_t], "gap": [None, None],
-            })
 
-    pieces = ranged.mapInPandas(gaps, out_schema)
-    inner = pieces.where(F.col("kind") == "gap").select("k", "gap")
-    bounds = pieces.where(F.col("kind") != "gap")
-    firsts = bounds.where(F.col("kind") == "first").select("pid", F.col("k").alias("fk"), F.col("t").alias("ft"))
-    lasts = bounds.where(F.col("kind") == "last").select("pid", F.col("k").alias("lk"), F.col("t").alias("lt"))
+    inner = ranged.mapInPandas(gaps, out_schema)
+    # First and last row of every range partition, by a JVM aggregate over the same
+    # shuffled data (one row per partition).
+    bounds = ranged.groupBy("pid").agg(F.min(F.struct("k", "t")).alias("f"), F.max(F.struct("k", "t")).alias("l"))
     order = Window.orderBy("pid")
-    edges = firsts.join(lasts, "pid").select(
-        "pid", "fk", "ft", F.lag("lk").over(order).alias("pk"), F.lag("lt").over(order).alias("pt")
+    edges = bounds.select(
+        F.col("f.k").alias("fk"), F.col("f.t").alias("ft"),
+        F.lag("l.k").over(order).alias("pk"), F.lag("l.t").over(order).alias("pt"),
     )
     crossing = edges.where(F.col("pk") == F.col("fk")).select(F.col("fk").alias("k"), (F.col("ft") - F.col("pt")).alias("gap"))
     return inner.unionByName(crossing).withColumnRenamed("k", key)
