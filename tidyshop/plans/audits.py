@@ -14,7 +14,7 @@ from tidyshop import ORDER_COL
 from tidyshop.functions.dates import parse_timestamp
 from tidyshop.functions.text import MASKED_SECOND_CHARS, repair_text
 from tidyshop.plans.cleaners import RECIPES
-from tidyshop.plans.steps import REASON_COL, dedup_reasons, mark_steps
+from tidyshop.plans.steps import REASON_COL, apply_steps, mark_steps
 from tidyshop.sources.schemas import DATE_COLUMNS
 
 # Tables with a deduplication step, in cleaning order.
@@ -29,20 +29,30 @@ def _union(parts: list[DataFrame]) -> DataFrame:
 
 
 def dedup_audit(raw: dict[str, DataFrame]) -> DataFrame:
-    """Per table: rows entering its deduplication step and rows that step removed."""
+    """Per table: rows entering its deduplication step and rows that step removed.
+
+    Only counts are needed, so no row is ranked: the rows reaching the step (after
+    the cleaner's earlier steps) are counted, and so are their distinct keys (whole
+    rows for a whole-row step; a null key counts as one value). Both are two-phase
+    aggregates, so a key with many copies collapses before any shuffle."""
     parts = []
     for name in DEDUP_TABLES:
         if name not in raw:
             continue
         steps = RECIPES[name]
-        before, dedup = dedup_reasons(steps)
-        marked = mark_steps(raw[name].select(*[c for c in raw[name].columns]), steps)
-        r = F.col(REASON_COL)
+        first = next(i for i, s in enumerate(steps) if s.kind in ("dedup_key", "dedup_row"))
+        before = apply_steps(raw[name], steps[:first])
+        step = steps[first]
+        keys = list(step.keys) if step.kind == "dedup_key" else [c for c in before.columns if c != ORDER_COL]
         parts.append(
-            marked.agg(
-                F.count_if(~F.coalesce(r.isin(*before), F.lit(False)) if before else F.lit(True)).alias("rows_before"),
-                F.count_if(F.coalesce(r.isin(*dedup), F.lit(False))).alias("rows_removed"),
-            ).select(F.lit(name).alias("table_name"), F.col("rows_before").cast("bigint"), F.col("rows_removed").cast("bigint"))
+            before.agg(
+                F.count(F.lit(1)).alias("rows_before"),
+                F.count_distinct(F.struct(*keys)).alias("_distinct"),
+            ).select(
+                F.lit(name).alias("table_name"),
+                F.col("rows_before").cast("bigint"),
+                (F.col("rows_before") - F.col("_distinct")).cast("bigint").alias("rows_removed"),
+            )
         )
     return _union(parts)
 

@@ -96,17 +96,3 @@ def mark_steps(df: DataFrame, steps: Sequence[Step]) -> DataFrame:
         if "_alive" in df.columns:
             df = df.drop("_alive")
     return df
-
-
-def dedup_reasons(steps: Sequence[Step]) -> tuple[set[str], set[str]]:
-    """(reasons of steps before the first dedup step, reasons of dedup steps)."""
-    before: set[str] = set()
-    dedup: set[str] = set()
-    seen_dedup = False
-    for s in steps:
-        if s.kind in ("dedup_key", "dedup_row"):
-            dedup.add(s.reason)
-            seen_dedup = True
-        elif s.kind == "filter" and not seen_dedup:
-            before.add(s.reason)
-    return before, dedup
