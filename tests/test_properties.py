@@ -45,8 +45,12 @@ def test_dedup_keys_unique(spark, odd):
     assert items.count() == items.distinct().count()
 
 
-def test_master_row_law(spark, odd):
-    tables, _ = load_tables(spark, odd)
+@pytest.mark.parametrize("sample", ["odd", "sf0.001", "sf0.01"])
+def test_master_row_law(spark, data_root, sample):
+    path = os.path.join(data_root, sample)
+    if not os.path.isdir(path):
+        pytest.skip("no such sample")
+    tables, _ = load_tables(spark, path)
     cleaned = clean_all(tables)
     orders = cleaned["shop_orders"]
     custs = cleaned["customers"]
