@@ -82,10 +82,17 @@ def quarantine_listing(rejected: dict[str, DataFrame]) -> DataFrame:
 
 def write_quarantine(rejected: dict[str, DataFrame], out_dir: str) -> None:
     """Write each table's rejected rows, with all raw columns, as Parquet data sets
-    named quarantine_<table> (replacing earlier output)."""
-    for name, df in rejected.items():
+    named quarantine_<table> (replacing earlier output). The writes are independent
+    jobs and are submitted together, so the scheduler can overlap them."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    def write(item: tuple[str, DataFrame]) -> None:
+        name, df = item
         df.write.mode("overwrite").parquet(f"{out_dir}/quarantine_{name}")
 
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        list(pool.map(write, rejected.items()))
+
 
 # (link name, child table, child key, target table, target key)
 LINKS: tuple[tuple[str, str, str, str, str], ...] = (
