@@ -20,8 +20,6 @@ owner of the storage.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -32,17 +30,6 @@ from tidyshop.sources.load import read_parquet_table
 from tidyshop.sources.schemas import RAW_SCHEMAS
 
 
-def data_set_files(path: str) -> list[str]:
-    """The Parquet files of a data set (a single file or a folder), by name."""
-    local = path.removeprefix("file:")
-    if os.path.isfile(local):
-        return [path]
-    if not os.path.isdir(local):
-        return []
-    names = sorted(n for n in os.listdir(local) if n.endswith(".parquet") and not n.startswith(("_", ".")))
-    return [os.path.join(path, n) for n in names]
-
-
 def _committed(spark: SparkSession, store_dir: str) -> int:
     try:
         row = spark.read.json(f"{store_dir}/_commits/*").agg(F.max("batch")).first()

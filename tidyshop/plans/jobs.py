@@ -361,10 +361,11 @@ def prepare_all(spark: SparkSession, source_dir: str) -> DataFrame:
 def master_incremental_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     """Applies the raw files as batches (the k-th file of every table per batch) to a
     master stored below the session's checkpoint folder and returns the stored table."""
-    from tidyshop.plans.incremental import apply_batches, data_set_files
+    from tidyshop.plans.incremental import apply_batches
+    from tidyshop.sources.files import data_set_files
     from tidyshop.session import work_dir
 
-    files = {t: data_set_files(f"{source_dir}/{t}.parquet") for t in TABLE_NAMES}
+    files = {t: data_set_files(spark, f"{source_dir}/{t}.parquet") for t in TABLE_NAMES}
     return apply_batches(spark, {t: f for t, f in files.items() if f}, work_dir(spark, "master_store", fresh=True))
 
 
