@@ -106,3 +106,31 @@ def test_consecutive_gaps_match_brute_force_with_hot_key(spark):
             by_key[k].append(t)
     want = {k: sorted(b - a for a, b in zip(sorted(ts), sorted(ts)[1:])) for k, ts in by_key.items() if len(ts) > 1}
     assert {k: sorted(v) for k, v in got.items()} == want
+
+
+def test_copurchase_pairs_with_hot_orders_match_brute_force(spark):
+    from itertools import combinations
+
+    from tidyshop.plans.sales import product_pairs_copurchase
+
+    rng = random.Random(13)
+    rows = []
+    for o in range(120):
+        for _ in range(rng.randint(1, 4)):
+            rows.append((f"o{o}", f"p{rng.randint(0, 25)}"))
+    # Three large orders sharing many products, and a repeated line.
+    for h, span in (("h1", range(0, 40)), ("h2", range(10, 50)), ("h3", range(30, 45))):
+        rows += [(h, f"p{i}") for i in span]
+    rows.append(("h1", "p0"))
+    lines = spark.createDataFrame(rows, "order_id string, product_id string")
+    baskets = {}
+    for o, p in rows:
+        baskets.setdefault(o, set()).add(p)
+    counts = {}
+    for ps in baskets.values():
+        for pair in combinations(sorted(ps), 2):
+            counts[pair] = counts.get(pair, 0) + 1
+    want = {k: v for k, v in counts.items() if v >= 2}
+    for size in (3, 64):
+        got = {(r[0], r[1]): r[2] for r in product_pairs_copurchase(lines, 2, hot_order_size=size).collect()}
+        assert got == want, size
