@@ -187,6 +187,9 @@ def product_pairs_copurchase(lines: DataFrame, min_orders: int = 2, hot_order_si
     * a pair bought together only in hot orders must lie in the common products of two
       hot orders; those pairs are listed per pair of hot orders (hot orders are few:
       each holds many lines), and every one of them is reported.
+
+    Whether any hot order exists is checked first (one small job); without one, the
+    hot-order branches are left out of the plan.
     """
     basket = lines.select("order_id", "product_id").distinct()
     frequent = basket.groupBy("product_id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= min_orders)
@@ -203,6 +206,11 @@ def product_pairs_copurchase(lines: DataFrame, min_orders: int = 2, hot_order_si
         a.join(b, "order_id").where(F.col("product_a") < F.col("product_b"))
         .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("_small"))
     )
+    if not hot_ids.take(1):
+        # No large order: the listed pairs are all there is.
+        return from_small.select("product_a", "product_b", F.col("_small").alias("orders")).where(
+            F.col("orders") >= min_orders
+        )
     h1 = big.select(F.col("order_id").alias("_h1"), "product_id")
     h2 = big.select(F.col("order_id").alias("_h2"), "product_id")
     shared = h1.join(h2, "product_id").where(F.col("_h1") < F.col("_h2"))
