@@ -16,7 +16,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidyshop import ORDER_COL
@@ -78,7 +78,12 @@ def apply_steps(df: DataFrame, steps: Sequence[Step]) -> DataFrame:
 
 
 def mark_steps(df: DataFrame, steps: Sequence[Step]) -> DataFrame:
-    """All rows, with ``_reason`` naming the first step that removes each one."""
+    """All rows, with ``_reason`` naming the first step that removes each one.
+
+    A deduplication step finds the first position of every key among the rows still
+    alive with a two-phase ``min`` aggregate (a key holding many rows collapses before
+    the shuffle) and joins it back on the position, which is unique: no window ever
+    gathers a key's rows in one task."""
     df = df.withColumn(REASON_COL, F.lit(None).cast("string"))
     for s in steps:
         alive = F.col(REASON_COL).isNull()
@@ -89,10 +94,14 @@ def mark_steps(df: DataFrame, steps: Sequence[Step]) -> DataFrame:
             drop = alive & ~F.coalesce(s.predicate(), F.lit(False))
         else:
             keys = list(s.keys) if s.kind == "dedup_key" else _data_cols(df)
-            df = df.withColumn("_alive", alive)
-            w = Window.partitionBy("_alive", *keys).orderBy(F.col(ORDER_COL))
-            drop = F.col("_alive") & (F.row_number().over(w) > 1)
+            firsts = (
+                df.where(alive).groupBy(*keys).agg(F.min(ORDER_COL).alias(ORDER_COL)).select(
+                    ORDER_COL, F.lit(True).alias("_first")
+                )
+            )
+            df = df.join(firsts, ORDER_COL, "left")
+            drop = alive & F.col("_first").isNull()
         df = df.withColumn(REASON_COL, F.when(drop, F.lit(s.reason)).otherwise(F.col(REASON_COL)))
-        if "_alive" in df.columns:
-            df = df.drop("_alive")
+        if "_first" in df.columns:
+            df = df.drop("_first")
     return df
