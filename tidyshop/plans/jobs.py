@@ -382,3 +382,7 @@ def final_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def customer_state_migration(spark: SparkSession, source_dir: str) -> DataFrame:
+    return P.customer_state_migration(_load(spark, source_dir, "customers")["customers"])
