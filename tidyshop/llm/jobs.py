@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidyshop.llm import mixing, packing, personal_data, repetition, sharding, simhash, warc
+from tidyshop.llm import mixing, packing, personal_data, repetition, sharding, simhash, warc, wrappers
 from tidyshop.llm.common import read_table, shared_path
 
 SHARDS = 24
@@ -75,3 +75,8 @@ def document_mix(spark: SparkSession, folder: str) -> DataFrame:
     """The chance of every document in a balanced mix of sources, languages and topics, and the draw."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text", "source", "lang")
     return mixing.mix(docs).drop("text")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page and its length."""
+    return wrappers.extract_text(read_table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
