@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidyshop.llm import mixing, packing, personal_data, repetition, sharding, simhash, warc, wrappers
+from tidyshop.llm import mixing, packing, personal_data, repeats, repetition, sharding, simhash, warc, wrappers
 from tidyshop.llm.common import read_table, shared_path
 
 SHARDS = 24
@@ -80,3 +80,9 @@ def document_mix(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every page and its length."""
     return wrappers.extract_text(read_table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document repeats elsewhere in strings of 200 bytes, and a digest of the rest."""
+    result = repeats.remove_repeats(read_table(spark, folder, "documents"))
+    return result.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
