@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidyshop.llm import mixing, packing, personal_data, repeats, repetition, sharding, simhash, warc, wrappers
+from tidyshop.llm import mixing, neighbours, packing, personal_data, repeats, repetition, sharding, simhash, warc, wrappers
 from tidyshop.llm.common import read_table, shared_path
 
 SHARDS = 24
@@ -86,3 +86,8 @@ def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """How much of every document repeats elsewhere in strings of 200 bytes, and a digest of the rest."""
     result = repeats.remove_repeats(read_table(spark, folder, "documents"))
     return result.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest other vectors of every twentieth vector."""
+    return neighbours.nearest(read_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
