@@ -6,7 +6,7 @@ codes of all neighbours of a node, in both directions, and any two of them that
 other than what they have become neighbours. Rounds end when few links change.
 
 A query starts at its own node and follows the graph greedily: the best nodes found so far that it
-has not visited yet are joined to their neighbours, until nothing near is unvisited. The nodes found
+has not visited yet are joined to their neighbours, until nothing near is unvisited or the steps run out. The nodes found
 are scored again with the original vectors.
 
 Vectors are compared as codes of one byte per component. A few more components make all codes equally
@@ -35,14 +35,17 @@ class SearchPlan:
     """``degree``: links kept per node and direction. ``beam``: nodes a query keeps while it searches,
     ``width``: how many of them it visits at a time. ``rounds``: most rounds of NN-descent, which end
     when less than ``change`` of all links are new. ``landmarks``: most vectors sampled to form blocks.
+    ``cells``: how many of its nearest landmarks a vector joins. ``hops``: most steps of a search.
     """
 
-    degree: int = 28
-    beam: int = 384
-    width: int = 96
-    rounds: int = 8
+    degree: int = 24
+    beam: int = 320
+    width: int = 128
+    rounds: int = 4
     change: float = 0.02
     landmarks: int = 2048
+    cells: int = 8
+    hops: int = 8
 
 
 def _codes(column: pa.Array) -> np.ndarray:
@@ -117,7 +120,7 @@ def _block_links(degree: int):
 
 
 def first_graph(codes: DataFrame, plan: SearchPlan) -> DataFrame:
-    """Links inside blocks of vectors that share one of their two nearest landmarks."""
+    """Links inside blocks of vectors that share one of their nearest landmarks."""
     count = min(plan.landmarks, codes.count() // (_BLOCK // 2) + 1)
     sample = codes.orderBy(F.xxhash64("node"), "node").limit(count).select("code").collect()
     if not sample:
@@ -126,7 +129,7 @@ def first_graph(codes: DataFrame, plan: SearchPlan) -> DataFrame:
 
     @F.arrow_udf("array<int>")
     def nearest(code: pa.Array) -> pa.Array:
-        return pa.array(np.argsort(-(_codes(code) @ landmarks.T), axis=1)[:, :2].tolist() if len(code) else [], pa.list_(pa.int32()))
+        return pa.array(np.argsort(-(_codes(code) @ landmarks.T), axis=1)[:, : plan.cells].tolist() if len(code) else [], pa.list_(pa.int32()))
 
     dealt = codes.select("node", "code", F.explode(nearest("code")).alias("cell")).repartition("cell").sortWithinPartitions("cell", "node")
     return _merged(dealt.mapInArrow(_block_links(plan.degree), f"node bigint, links {_LINK}"), plan.degree)
@@ -199,8 +202,8 @@ def search_graph(queries: DataFrame, around: DataFrame, plan: SearchPlan) -> Dat
     """``node`` and ``pool``, the best nodes found, of each query (``node``, ``query``)."""
     none, scored = F.array().cast("array<bigint>"), F.arrow_udf(_score, _LINK)
     state = queries.select("node", "query", F.array().cast(_LINK).alias("pool"), none.alias("seen"), F.array("node").alias("next"))
-    while True:
-        full = F.size("pool") >= plan.beam
+    for _ in range(plan.hops):
+        full = F.size("pool") >= plan.beam // 2
         steps = state.select("node", "query", F.when(full, F.element_at("pool", -1)["s"]).otherwise(-1e9).cast("float").alias("floor"), F.explode("next").alias("at"))
         reached = steps.join(around.select(F.col("node").alias("at"), "ids", "codes"), "at")
         found = reached.select("node", F.explode(scored("query", "ids", "codes", "floor")).alias("l")).distinct()
@@ -209,7 +212,8 @@ def search_graph(queries: DataFrame, around: DataFrame, plan: SearchPlan) -> Dat
         state = state.join(more, "node", "left").select("node", "query", pool.alias("pool"), F.concat("seen", "next").alias("seen"))
         state = stored(state.withColumn("next", F.slice(F.array_except("pool.w", "seen"), 1, plan.width)))
         if not state.where(F.size("next") > 0).limit(1).count():
-            return state.select("node", "pool")
+            break
+    return state.select("node", "pool")
 
 
 def nearest(df: DataFrame, is_query: Column, count: int = 20, key: str = "vec_id", vector: str = "embedding", plan: SearchPlan | None = None) -> DataFrame:
