@@ -119,7 +119,8 @@ def test_recommendations_match_brute_force(spark):
 
 def test_model_jobs_run(spark, data_root):
     src = os.path.join(data_root, "sf0.001")
-    assert MJ.product_recommendations(spark, src).count() >= 0
+    recommended = MJ.product_recommendations(spark, src)
+    assert recommended.groupBy("customer_unique_id", "product_id").count().where("count > 1").count() == 0
     seg = MJ.customer_segments_kmeans(spark, src)
     assert seg.where("segment < 0 OR segment > 4").count() == 0
 

@@ -132,5 +132,5 @@ def test_copurchase_pairs_with_hot_orders_match_brute_force(spark):
             counts[pair] = counts.get(pair, 0) + 1
     want = {k: v for k, v in counts.items() if v >= 2}
     for size in (3, 64):
-        got = {(r[0], r[1]): r[2] for r in product_pairs_copurchase(lines, 2, hot_order_size=size).collect()}
+        got = {(r[0], r[1]): r[2] for r in product_pairs_copurchase(lines, 2, block_size=size).collect()}
         assert got == want, size

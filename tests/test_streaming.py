@@ -48,8 +48,8 @@ def _stage(root, name, files, upto):
         target = d / f.name
         if not target.exists():
             shutil.copy(f, target)
-            # Files arrive in name order: the file source takes them by modification time.
-            os.utime(target, (1_700_000_000 + 60 * i, 1_700_000_000 + 60 * i))
+            # Files are taken by modification time; here the last name comes first.
+            os.utime(target, (1_700_000_000 - 60 * i, 1_700_000_000 - 60 * i))
     return str(d)
 
 

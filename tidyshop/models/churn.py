@@ -23,15 +23,17 @@ from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidyshop.functions.time import timestamp_literal
 from tidyshop.models.features import rfm_features
 
 FEATURES = ("recency_days", "frequency", "monetary", "tenure_days", "avg_review_score")
 
 
 def _with_reviews(feats: DataFrame, orders: DataFrame, reviews_per_order: DataFrame, as_of) -> DataFrame:
+    written = reviews_per_order.where(F.col("review_creation_date") <= as_of)
     scores = (
         orders.where(F.col("order_purchase_timestamp") <= as_of)
-        .join(reviews_per_order.select("order_id", "review_score"), "order_id")
+        .join(written.select("order_id", "review_score"), "order_id")
         .groupBy("customer_unique_id")
         .agg(F.avg("review_score").alias("avg_review_score"))
     )
@@ -46,7 +48,7 @@ def churn_scores(
     # One timestamp, fetched as a literal: plans handed to Spark ML should not carry
     # scalar subqueries.
     last_value = orders.agg(F.max("order_purchase_timestamp")).first()[0]
-    last = F.lit(last_value).cast("timestamp_ntz")
+    last = timestamp_literal(last_value)
     cutoff = F.timestamp_add("DAY", F.lit(-horizon_days), last)
     later = orders.where(F.col("order_purchase_timestamp") > cutoff).select("customer_unique_id").distinct()
     train = _with_reviews(rfm_features(orders, cutoff), orders, reviews_per_order, cutoff).join(

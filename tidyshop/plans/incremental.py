@@ -48,7 +48,9 @@ def stored_master(spark: SparkSession, store_dir: str) -> DataFrame | None:
 
 
 def _signatures(df: DataFrame) -> DataFrame:
-    row_hash = F.xxhash64(*[F.col(c) for c in df.columns]).cast("decimal(38,0)")
+    # The hash skips nulls, so a value that moves to another column would go unseen without the flags.
+    columns = [F.col(c) for c in df.columns]
+    row_hash = F.xxhash64(*columns, *[c.isNull() for c in columns]).cast("decimal(38,0)")
     return df.groupBy("order_id").agg(F.count(F.lit(1)).alias("_n"), F.sum(row_hash).alias("_h"))
 
 

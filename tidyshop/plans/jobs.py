@@ -117,8 +117,11 @@ def join_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- analytics
 
 
-def _master(spark: SparkSession, source_dir: str) -> DataFrame:
-    return M.master_table(cleaned_tables(spark, source_dir))
+def _master(spark: SparkSession, source_dir: str, *extra: str) -> DataFrame:
+    """The master without locations and sellers, unless named in ``extra``. Both have one row
+    per key, so leaving them out changes no row, and most reports use none of their columns."""
+    names = [n for n in TABLE_NAMES if n not in ("geolocation", "sellers") or n in extra]
+    return M.master_table(cleaned_tables(spark, source_dir, *names))
 
 
 def _lines(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -193,7 +196,7 @@ def approval_lag_stats(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def seller_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
-    return O.seller_scorecard(_master(spark, source_dir))
+    return O.seller_scorecard(_master(spark, source_dir, "sellers"))
 
 
 def top_sellers_per_state(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -216,7 +219,7 @@ def freight_share_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def geo_order_density(spark: SparkSession, source_dir: str) -> DataFrame:
-    return O.geo_order_density(_master(spark, source_dir))
+    return O.geo_order_density(_master(spark, source_dir, "geolocation"))
 
 
 def review_response_time(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -293,7 +296,7 @@ def quarantine_rejected_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     from tidyshop.session import work_dir
 
     rejected = A.rejected_rows(_load(spark, source_dir))
-    out = work_dir(spark, "quarantine")
+    out = work_dir(spark, "quarantine", fresh=True)
     A.write_quarantine(rejected, out)
     written = {n: spark.read.parquet(f"{out}/quarantine_{n}") for n in rejected}
     return A.quarantine_listing(written)

@@ -172,63 +172,28 @@ def review_score_by_category(master: DataFrame) -> DataFrame:
     )
 
 
-def product_pairs_copurchase(lines: DataFrame, min_orders: int = 2, hot_order_size: int = 64) -> DataFrame:
+def product_pairs_copurchase(lines: DataFrame, min_orders: int = 2, block_size: int = 256) -> DataFrame:
     """Pairs of different products bought together in at least ``min_orders`` orders.
 
-    Exact, without listing every pair inside a large order:
-
-    * only distinct (order, product) rows of products bought in at least
-      ``min_orders`` orders are kept (others cannot be in a reported pair);
-    * orders with at most ``hot_order_size`` such products list their pairs (at most
-      ``hot_order_size``^2 / 2 per order) and count them;
-    * a larger ("hot") order adds 1 to a pair exactly when it holds both products, so
-      its contribution is found by looking up both products of each candidate pair in
-      the hot orders' product lists, never by listing its own pairs;
-    * a pair bought together only in hot orders must lie in the common products of two
-      hot orders; those pairs are listed per pair of hot orders (hot orders are few:
-      each holds many lines), and every one of them is reported.
-
-    Whether any hot order exists is checked first (one small job); without one, the
-    hot-order branches are left out of the plan.
+    Only products bought in at least ``min_orders`` orders can be in such a pair. The products
+    of an order are dealt into blocks of about ``block_size``, and every two blocks of an order
+    meet under a key of their own, so no task lists the pairs of a whole large order. An order
+    of usual size is a single block.
     """
     basket = lines.select("order_id", "product_id").distinct()
     frequent = basket.groupBy("product_id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= min_orders)
     kept = basket.join(frequent.select("product_id"), "product_id", "left_semi")
-    hot_ids = (
-        kept.groupBy("order_id").agg(F.count(F.lit(1)).alias("_k")).where(F.col("_k") > hot_order_size).select("order_id")
-    )
-    small = kept.join(hot_ids, "order_id", "left_anti")
-    big = kept.join(hot_ids, "order_id", "left_semi")
-
-    a = small.select("order_id", F.col("product_id").alias("product_a"))
-    b = small.select("order_id", F.col("product_id").alias("product_b"))
-    from_small = (
-        a.join(b, "order_id").where(F.col("product_a") < F.col("product_b"))
-        .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("_small"))
-    )
-    if not hot_ids.take(1):
-        # No large order: the listed pairs are all there is.
-        return from_small.select("product_a", "product_b", F.col("_small").alias("orders")).where(
-            F.col("orders") >= min_orders
-        )
-    h1 = big.select(F.col("order_id").alias("_h1"), "product_id")
-    h2 = big.select(F.col("order_id").alias("_h2"), "product_id")
-    shared = h1.join(h2, "product_id").where(F.col("_h1") < F.col("_h2"))
-    sa = shared.select("_h1", "_h2", F.col("product_id").alias("product_a"))
-    sb = shared.select("_h1", "_h2", F.col("product_id").alias("product_b"))
-    hot_only = sa.join(sb, ["_h1", "_h2"]).where(F.col("product_a") < F.col("product_b")).select("product_a", "product_b")
-    candidates = from_small.select("product_a", "product_b").unionByName(hot_only).distinct()
-    in_a = big.select(F.col("order_id").alias("_h"), F.col("product_id").alias("product_a"))
-    in_b = big.select(F.col("order_id").alias("_h"), F.col("product_id").alias("product_b"))
-    from_hot = (
-        candidates.join(in_a, "product_a").join(in_b, ["_h", "product_b"])
-        .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("_hot"))
-    )
-    total = F.coalesce(F.col("_small"), F.lit(0)) + F.coalesce(F.col("_hot"), F.lit(0))
+    blocks = kept.groupBy("order_id").agg(F.ceil(F.count(F.lit(1)) / F.lit(block_size)).alias("_blocks")).where(F.col("_blocks") > 0)
+    own = kept.join(blocks, "order_id").withColumn("_own", F.pmod(F.xxhash64("product_id"), F.col("_blocks")))
+    dealt = own.withColumn("_other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_blocks") - 1)))
+    keyed = dealt.withColumns({"_low": F.least("_own", "_other"), "_high": F.greatest("_own", "_other")})
+    key = ["order_id", "_low", "_high"]
+    a = keyed.select(*key, F.col("_own").alias("_a"), F.col("product_id").alias("product_a"))
+    b = keyed.select(*key, F.col("_own").alias("_b"), F.col("product_id").alias("product_b"))
+    meet = (F.col("_low") == F.col("_high")) | (F.col("_a") != F.col("_b"))
     return (
-        candidates.join(from_small, ["product_a", "product_b"], "left")
-        .join(from_hot, ["product_a", "product_b"], "left")
-        .select("product_a", "product_b", total.cast("bigint").alias("orders"))
+        a.join(b, key).where(meet & (F.col("product_a") < F.col("product_b")))
+        .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders"))
         .where(F.col("orders") >= min_orders)
     )
 

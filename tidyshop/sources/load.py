@@ -14,7 +14,6 @@ bounded by the file listing the driver already holds; it is broadcast to the sca
 from __future__ import annotations
 
 from dataclasses import dataclass
-from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -66,6 +65,10 @@ def null_tokens_to_null(c: Column, dtype: T.DataType) -> Column:
     return c
 
 
+#: Columns that readers add to keep file order.
+_POSITION_COLUMNS = (ORDER_COL, "_file", "_row")
+
+
 def _conform(df: DataFrame, schema: T.StructType) -> list[str]:
     """SQL projections: declared columns in declared order (null tokens nulled, cast
     with ``try_cast`` when the stored type differs, null when absent), then any extra
@@ -83,7 +86,7 @@ def _conform(df: DataFrame, schema: T.StructType) -> list[str]:
         exprs.append(f"{null_tokens_sql(e, field.dataType)} AS {_quote(name)}")
     declared = set(schema.names)
     for f in df.schema.fields:
-        if f.name not in declared and not f.name.startswith("_"):
+        if f.name not in declared and f.name not in _POSITION_COLUMNS:
             exprs.append(f"{null_tokens_sql(_quote(f.name), f.dataType)} AS {_quote(f.name)}")
     return exprs
 
@@ -146,7 +149,7 @@ def read_csv_table(spark: SparkSession, path: str, schema: T.StructType, multi_l
 
 
 def table_path(source_dir: str, name: str, fmt: str = "parquet") -> str:
-    return str(Path(source_dir) / f"{name}.{fmt}")
+    return f"{source_dir.rstrip('/')}/{name}.{fmt}"
 
 
 def load_tables(
@@ -175,31 +178,22 @@ def load_tables(
             tables[name] = df
             outcomes.append(LoadOutcome(name, True))
         except Exception as exc:  # an unreadable table is reported, not fatal
-            outcomes.append(LoadOutcome(name, False, f"{type(exc).__name__}: {exc}"[:500]))
+            outcomes.append(LoadOutcome(name, False, f"{type(exc).__name__}: {exc}"))
     return tables, outcomes
 
 
 def load_report(spark: SparkSession, tables: dict[str, DataFrame], outcomes: list[LoadOutcome]) -> DataFrame:
-    """One row per requested table: rows, own columns and whether it loaded."""
-    schema = "table_name string, row_count bigint, column_count bigint, loaded boolean"
-    parts = []
+    """One row per requested table: rows, own columns and whether it loaded.
+
+    Every table is counted on its own, so one with a corrupt file is reported as not loaded."""
+    rows = []
     for o in outcomes:
+        row = (o.table_name, None, None, False)
         if o.loaded:
             df = tables[o.table_name]
-            ncols = len([c for c in df.columns if c != ORDER_COL])
-            parts.append(
-                df.agg(F.count(F.lit(1)).alias("row_count")).select(
-                    F.lit(o.table_name).alias("table_name"),
-                    F.col("row_count").cast("bigint"),
-                    F.lit(ncols).cast("bigint").alias("column_count"),
-                    F.lit(True).alias("loaded"),
-                )
-            )
-        else:
-            parts.append(spark.createDataFrame([(o.table_name, None, None, False)], schema))
-    if not parts:
-        return spark.createDataFrame([], schema)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+            try:
+                row = (o.table_name, df.count(), len([c for c in df.columns if c != ORDER_COL]), True)
+            except Exception:  # the files turn out to be unreadable
+                pass
+        rows.append(row)
+    return spark.createDataFrame(rows, "table_name string, row_count bigint, column_count bigint, loaded boolean")
