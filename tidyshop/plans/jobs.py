@@ -226,6 +226,10 @@ def review_response_time(spark: SparkSession, source_dir: str) -> DataFrame:
     return O.review_response_time(cleaned_tables(spark, source_dir, "reviews")["reviews"])
 
 
+def seller_response_sla(spark: SparkSession, source_dir: str) -> DataFrame:
+    return O.seller_response_sla(cleaned_tables(spark, source_dir, "reviews")["reviews"], _lines(spark, source_dir))
+
+
 def daily_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     return S.daily_sales(_master(spark, source_dir))
 

@@ -98,6 +98,21 @@ def review_response_time(clean_reviews: DataFrame) -> DataFrame:
     )
 
 
+def seller_response_sla(clean_reviews: DataFrame, lines: DataFrame, hours: int = 48) -> DataFrame:
+    """Per seller, the share of reviews answered within ``hours`` of their creation.
+
+    A review counts once for each seller in its order; without an answer it counts as late."""
+    sellers = lines.where(F.col("seller_id").isNotNull()).select("order_id", "seller_id").distinct()
+    in_time = hours_between("review_creation_date", "review_answer_timestamp") <= hours
+    dated = clean_reviews.where(F.col("review_creation_date").isNotNull()).select("order_id", in_time.alias("in_time"))
+    return (
+        dated.join(sellers, "order_id")
+        .groupBy("seller_id")
+        .agg(F.count(F.lit(1)).alias("reviews"), F.count_if(F.coalesce("in_time", F.lit(False))).alias(f"within_{hours}h"))
+        .withColumn(f"share_within_{hours}h", F.col(f"within_{hours}h") / F.col("reviews"))
+    )
+
+
 def late_delivery_rate_by_seller(master: DataFrame) -> DataFrame:
     """Per seller: delivered orders and those that arrived after the estimate, each
     order counted once however many lines it has."""
