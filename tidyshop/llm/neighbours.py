@@ -27,6 +27,7 @@ from tidyshop.llm.common import stored
 
 _BLOCK = 1024
 _LINK = "array<struct<s: float, w: bigint>>"
+_PAIRS = "node bigint, w bigint, s float"
 _LINK_TYPE = pa.list_(pa.struct([("s", pa.float32()), ("w", pa.int64())]))
 
 
@@ -95,11 +96,14 @@ def vector_codes(nodes: DataFrame) -> DataFrame:
     return nodes.select("node", encode("vector").alias("c")).select("node", "c.*")
 
 
-def _merged(links: DataFrame, degree: int) -> DataFrame:
-    """The best ``degree`` links of each node out of rows (``node``, ``links``)."""
-    single = links.select("node", F.explode("links").alias("l")).groupBy("node", "l.w").agg(F.max("l.s").alias("s"))
-    best = single.withColumn("place", F.row_number().over(Window.partitionBy("node").orderBy(F.desc("s"), "w"))).where(F.col("place") <= degree)
-    return best.groupBy("node").agg(F.sort_array(F.collect_list(F.struct("s", "w")), asc=False).alias("links"))
+def _closest(links: DataFrame, degree: int) -> DataFrame:
+    """The best ``degree`` links of each node out of rows (``node``, ``w``, ``s``, ``old``), and how many are not old.
+
+    A link that several tasks found has one rank, so repeats need no shuffle of their own.
+    """
+    best = links.withColumn("place", F.dense_rank().over(Window.partitionBy("node").orderBy(F.desc("s"), "w"))).where(F.col("place") <= degree)
+    kept = best.groupBy("node").agg(F.sort_array(F.collect_set(F.struct("s", "w")), asc=False).alias("links"), F.collect_set(F.when(F.col("old"), F.col("w"))).alias("old"))
+    return kept.select("node", "links", (F.size("links") - F.size("old")).alias("fresh"))
 
 
 def _block_links(degree: int):
@@ -113,71 +117,85 @@ def _block_links(degree: int):
                 count = min(degree, len(nodes) - 1)
                 if count:
                     near = np.argpartition(-scores, count - 1, axis=1)[:, :count]
-                    found = _links(list(np.take_along_axis(scores, near, 1)), list(nodes[near]))
-                    yield pa.RecordBatch.from_arrays([part.column("node"), found], ["node", "links"])
+                    found = np.repeat(nodes, count), nodes[near].ravel(), np.take_along_axis(scores, near, 1).ravel()
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in found], ["node", "w", "s"])
 
     return run
 
 
 def first_graph(codes: DataFrame, plan: SearchPlan) -> DataFrame:
-    """Links inside blocks of vectors that share one of their nearest landmarks."""
+    """Links inside blocks of vectors that share one of their nearest landmarks.
+
+    A landmark with more vectors than a block holds orders them by their other landmarks.
+    """
     count = min(plan.landmarks, codes.count() // (_BLOCK // 2) + 1)
     sample = codes.orderBy(F.xxhash64("node"), "node").limit(count).select("code").collect()
-    if not sample:
-        return codes.select("node", F.lit(None).cast(_LINK).alias("links"))
-    landmarks = np.stack([np.frombuffer(r.code, np.int8) for r in sample]).astype(np.float32)
+    landmarks = np.stack([np.frombuffer(r.code, np.int8) for r in sample] or [np.zeros(1)]).astype(np.float32)
 
     @F.arrow_udf("array<int>")
     def nearest(code: pa.Array) -> pa.Array:
         return pa.array(np.argsort(-(_codes(code) @ landmarks.T), axis=1)[:, : plan.cells].tolist() if len(code) else [], pa.list_(pa.int32()))
 
-    dealt = codes.select("node", "code", F.explode(nearest("code")).alias("cell")).repartition("cell").sortWithinPartitions("cell", "node")
-    return _merged(dealt.mapInArrow(_block_links(plan.degree), f"node bigint, links {_LINK}"), plan.degree)
+    near = codes.select("node", "code", nearest("code").alias("near"))
+    dealt = near.select("*", F.explode("near").alias("cell")).repartition("cell").sortWithinPartitions("cell", "near", "node").select("node", "code")
+    return _closest(dealt.mapInArrow(_block_links(plan.degree), _PAIRS).withColumn("old", F.lit(False)), plan.degree)
 
 
 def neighbourhoods(graph: DataFrame, codes: DataFrame, degree: int) -> DataFrame:
-    """For each node the ``ids``, ``codes`` and weakest links (``floors``) of its neighbours in both directions."""
-    ahead = graph.select("node", F.explode("links").alias("l")).select("node", "l.w", "l.s")
-    back = ahead.select(F.col("w").alias("node"), F.col("node").alias("w"), "s")
-    place = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("s"), "w"))
-    back = back.withColumn("place", place).where(F.col("place") <= degree).drop("place")
-    links = ahead.unionByName(back).select("node", "w").distinct()
-    floors = graph.select(F.col("node").alias("w"), F.element_at("links", -1)["s"].alias("floor"))
-    known = codes.select(F.col("node").alias("w"), "code").join(floors, "w", "left")
-    rows = links.join(known, "w").groupBy("node").agg(F.collect_list(F.struct("w", "code", F.coalesce("floor", F.lit(-1e9)).cast("float").alias("floor"))).alias("n"))
+    """For each node the ``ids``, ``codes`` and weakest links (``floors``) of its neighbours in both directions.
+
+    Every link meets the node it leads to, where both ends learn each other's code. Of the nodes that
+    lead to a node the nearest stay, until it has twice ``degree`` neighbours.
+    """
+    known = graph.join(codes.select("node", "code"), "node").select("node", "links", F.struct(F.col("node").alias("w"), "code", F.element_at("links", -1)["s"].alias("floor")).alias("me"))
+    sent = known.select(F.col("me").alias("sender"), F.explode("links").alias("l")).select("sender", F.col("l.w").alias("node"), "l.s")
+    met = sent.join(known.select("node", "me"), "node")
+    ahead = F.struct(F.col("sender.w").alias("node"), F.lit(False).alias("back"), F.col("me").alias("n"))
+    back = F.struct("node", F.lit(True).alias("back"), F.col("sender").alias("n"))
+    ends = met.select("s", F.explode(F.array(ahead, back)).alias("e")).select("s", "e.*")
+    place = F.row_number().over(Window.partitionBy("node").orderBy("back", F.desc("s"), "n.w"))
+    rows = ends.withColumn("place", place).where(F.col("place") <= 2 * degree).groupBy("node").agg(F.collect_set("n").alias("n"))
     return rows.select("node", F.col("n.w").alias("ids"), F.col("n.code").alias("codes"), F.col("n.floor").alias("floors"))
 
 
-def _compare_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _best_pairs(source: np.ndarray, target: np.ndarray, score: np.ndarray, degree: int) -> tuple[np.ndarray, ...]:
+    """The pairs without repeats, at most the ``degree`` best of each source."""
+    order = np.lexsort((target, -score, source))
+    source, target, score = source[order], target[order], score[order]
+    once = np.append(True, (source[1:] != source[:-1]) | (target[1:] != target[:-1]))[: len(source)]
+    source, target, score = source[once], target[once], score[once]
+    near = np.arange(len(source)) - np.searchsorted(source, source) < degree
+    return source[near], target[near], score[near]
+
+
+def _compare_neighbours(degree: int):
     """Pairs of neighbours of one node that are nearer to each other than their weakest links."""
-    for batch in batches:
-        flat, floors = _codes(batch.column("codes").flatten()), batch.column("floors").flatten().to_numpy()
-        ids, ends = batch.column("ids").flatten().to_numpy(), np.cumsum(batch.column("ids").value_lengths().to_numpy())
-        source, target, score = [], [], []
-        for a, b in zip(np.append(0, ends[:-1]), ends, strict=True):
-            part = flat[a:b]
-            scores = part @ part.T
-            np.fill_diagonal(scores, -np.inf)
-            x, y = np.nonzero(scores > floors[a:b, None])
-            source.append(ids[a:b][x])
-            target.append(ids[a:b][y])
-            score.append(scores[x, y])
-        if source:
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in (source, target, score)], ["node", "w", "s"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (b.slice(start, _BLOCK) for b in batches for start in range(0, b.num_rows, _BLOCK)):
+            flat, floors = _codes(batch.column("codes").flatten()), batch.column("floors").flatten().to_numpy()
+            ids, ends = batch.column("ids").flatten().to_numpy(), np.cumsum(batch.column("ids").value_lengths().to_numpy())
+            found = []
+            for a, b in zip(np.append(0, ends[:-1]), ends, strict=True):
+                part = flat[a:b]
+                scores = part @ part.T
+                np.fill_diagonal(scores, -np.inf)
+                x, y = np.nonzero(scores > floors[a:b, None])
+                found.append((ids[a:b][x], ids[a:b][y], scores[x, y]))
+            best = _best_pairs(*(np.concatenate(c) for c in zip(*found, strict=True)), degree)
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in best], ["node", "w", "s"])
+
+    return run
 
 
 def neighbour_graph(codes: DataFrame, plan: SearchPlan) -> DataFrame:
     """``node`` and its ``links`` (score, node), best first."""
     graph = stored(first_graph(codes, plan))
     for _ in range(plan.rounds):
-        around = neighbourhoods(graph, codes, plan.degree)
-        pairs = around.mapInArrow(_compare_neighbours, "node bigint, w bigint, s float").distinct()
-        found = pairs.groupBy("node").agg(F.collect_list(F.struct("s", "w")).alias("links"))
-        after = stored(_merged(graph.unionByName(found), plan.degree))
-        both = after.join(graph.select("node", F.col("links").alias("old")), "node", "left")
-        fresh = F.size(F.array_except("links.w", F.coalesce("old.w", F.array().cast("array<bigint>"))))
-        new, links = both.agg(F.sum(fresh), F.sum(F.size("links"))).first()
-        graph = after
+        found = neighbourhoods(graph, codes, plan.degree).mapInArrow(_compare_neighbours(plan.degree), _PAIRS)
+        known = graph.select("node", F.explode("links").alias("l")).select("node", "l.w", "l.s", F.lit(True).alias("old"))
+        graph = stored(_closest(known.unionByName(found.withColumn("old", F.lit(False))), plan.degree))
+        new, links = graph.agg(F.sum("fresh"), F.sum(F.size("links"))).first()
         if not links or new <= plan.change * links:
             break
     return graph
@@ -198,19 +216,38 @@ def _score(queries: pa.Array, ids: pa.Array, codes: pa.Array, floors: pa.Array)
     return _links(scores, nodes)
 
 
+def _next_step(beam: int, width: int):
+    """The ``beam`` best of all links found, and the first ``width`` of them that are not among the nodes seen."""
+
+    @F.arrow_udf(f"struct<pool: {_LINK}, next: array<bigint>>")
+    def step(links: pa.Array, seen: pa.Array) -> pa.Array:
+        if not len(links):
+            return pa.array([], pa.struct([("pool", _LINK_TYPE), ("next", pa.list_(pa.int64()))]))
+        flat, ends, scores, nodes, after = links.flatten(), np.cumsum(links.value_lengths().to_numpy()), [], [], []
+        all_scores, all_nodes = flat.field("s").to_numpy(), flat.field("w").to_numpy()
+        for a, b, known in zip(np.append(0, ends[:-1]), ends, seen, strict=True):
+            _, node, score = _best_pairs(np.zeros(b - a, np.int8), all_nodes[a:b], all_scores[a:b], beam)
+            scores.append(score)
+            nodes.append(node)
+            after.append(node[~np.isin(node, known.values.to_numpy())][:width])
+        return pa.StructArray.from_arrays([_links(scores, nodes), pa.array(after, pa.list_(pa.int64()))], ["pool", "next"])
+
+    return step
+
+
 def search_graph(queries: DataFrame, around: DataFrame, plan: SearchPlan) -> DataFrame:
     """``node`` and ``pool``, the best nodes found, of each query (``node``, ``query``)."""
-    none, scored = F.array().cast("array<bigint>"), F.arrow_udf(_score, _LINK)
+    scored, step = F.arrow_udf(_score, _LINK), _next_step(plan.beam, plan.width)
+    none = F.array().cast("array<bigint>")
     state = queries.select("node", "query", F.array().cast(_LINK).alias("pool"), none.alias("seen"), F.array("node").alias("next"))
     for _ in range(plan.hops):
         full = F.size("pool") >= plan.beam // 2
         steps = state.select("node", "query", F.when(full, F.element_at("pool", -1)["s"]).otherwise(-1e9).cast("float").alias("floor"), F.explode("next").alias("at"))
         reached = steps.join(around.select(F.col("node").alias("at"), "ids", "codes"), "at")
-        found = reached.select("node", F.explode(scored("query", "ids", "codes", "floor")).alias("l")).distinct()
-        more = found.groupBy("node").agg(F.collect_list("l").alias("more"))
-        pool = F.slice(F.sort_array(F.array_distinct(F.concat("pool", F.coalesce("more", F.array().cast(_LINK)))), asc=False), 1, plan.beam)
-        state = state.join(more, "node", "left").select("node", "query", pool.alias("pool"), F.concat("seen", "next").alias("seen"))
-        state = stored(state.withColumn("next", F.slice(F.array_except("pool.w", "seen"), 1, plan.width)))
+        found = reached.select("node", scored("query", "ids", "codes", "floor").alias("pool"))
+        before = state.select("node", "pool", F.struct("query", F.concat("seen", "next").alias("seen")).alias("own"))
+        both = before.unionByName(found, allowMissingColumns=True).groupBy("node").agg(F.first("own", ignorenulls=True).alias("own"), F.flatten(F.collect_list("pool")).alias("pool"))
+        state = stored(both.select("node", "own.*", step("pool", "own.seen").alias("step")).select("node", "query", "seen", "step.*"))
         if not state.where(F.size("next") > 0).limit(1).count():
             break
     return state.select("node", "pool")
@@ -228,11 +265,16 @@ def nearest(df: DataFrame, is_query: Column, count: int = 20, key: str = "vec_id
     codes = stored(vector_codes(nodes))
     around = stored(neighbourhoods(neighbour_graph(codes, plan), codes, plan.degree))
     wanted = df.where(is_query).select(df[key].alias("query_id"), F.transform(vector, lambda x: x.cast("double")).alias("vector"))
-    asked = stored(wanted.join(nodes.select("vector", "node"), "vector"))
-    pools = search_graph(codes.join(asked.select("node").distinct(), "node").select("node", "query"), around, plan)
+    asked = stored(wanted.join(nodes.select("vector", "node"), "vector").select("query_id", "node"))
+    queries = asked.select("node").distinct()
+    pools = search_graph(codes.join(queries, "node").select("node", "query"), around, plan)
     near = F.explode(F.array_distinct(F.concat(F.array("node"), F.slice("pool.w", 1, 3 * count)))).alias("found")
-    found = pools.select("node", near).join(nodes.select(F.col("node").alias("found"), F.col("vector").alias("other"), "members"), "found")
+    found = pools.select("node", near).join(nodes.select("node", "vector"), "node").join(nodes.select(F.col("node").alias("found"), F.col("vector").alias("other"), "members"), "found")
     score = F.aggregate(F.zip_with("vector", "other", lambda a, b: a * b), F.lit(0.0), lambda a, x: a + x)
-    rows = asked.join(found, "node").select("query_id", score.alias("score"), F.explode("members").alias(key)).where(F.col("query_id") != F.col(key))
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), key))
-    return rows.select("query_id", rank.alias("rank"), key, "score").where(F.col("rank") <= count)
+    rows = found.select("node", score.alias("score"), F.explode("members").alias("key"))
+    # Queries with equal vectors share one list; it has a row more than asked for, as each leaves itself out.
+    place = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("score"), "key"))
+    best = rows.withColumn("place", place).where(F.col("place") <= count + 1).groupBy("node").agg(F.sort_array(F.collect_list(F.struct("place", "key", "score"))).alias("best"))
+    others = F.slice(F.filter("best", lambda b: b["key"] != F.col("query_id")), 1, count)
+    ranked = asked.join(best, "node").select("query_id", F.posexplode(others).alias("rank", "b"))
+    return ranked.select("query_id", (F.col("rank") + 1).alias("rank"), F.col("b.key").alias(key), "b.score")
