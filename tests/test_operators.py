@@ -134,3 +134,13 @@ def test_copurchase_pairs_with_hot_orders_match_brute_force(spark):
     for size in (3, 64):
         got = {(r[0], r[1]): r[2] for r in product_pairs_copurchase(lines, 2, block_size=size).collect()}
         assert got == want, size
+
+
+def test_spread_null_keys_still_match(spark):
+    left = spark.createDataFrame([(i, None if i % 3 else i) for i in range(30)], "id int, k int")
+    for right_rows in ([(0, "zero"), (3, "three")], [(0, "zero"), (None, "none")]):
+        right = spark.createDataFrame(right_rows, "k int, name string")
+        plain, spread = left_join(left, right, "k"), left_join(left, right, "k", spread="id")
+        assert spread.columns == plain.columns
+        assert sorted(map(str, spread.collect())) == sorted(map(str, plain.collect()))
+        assert spread.count() == 30

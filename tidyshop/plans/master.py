@@ -89,6 +89,9 @@ _PHYSICAL_ORDER: tuple[tuple[str, str], ...] = (
     ("sellers", "seller_id"),
 )
 
+# Orders without lines have no product or seller, and those without a known customer no postal prefix.
+_SPARSE_KEYS = ("geolocation", "products", "sellers")
+
 
 def _logical_columns(orders_cols: list[str], sides: dict[str, DataFrame]) -> list[str] | None:
     """Column names of the logical join order, or None when names clash (then the
@@ -118,7 +121,8 @@ def master_table(cleaned: dict[str, DataFrame]) -> DataFrame:
         return master_stages(cleaned)[-1][1]
     for table, key in _PHYSICAL_ORDER:
         if table in sides and key in m.columns:
-            m = left_join(m, sides[table], key, null_safe=table not in ("payments", "reviews"))
+            # The summaries have no null order, so that all order_id joins can compare alike and share a shuffle.
+            m = left_join(m, sides[table], key, spread="order_id" if table in _SPARSE_KEYS and "order_id" in m.columns else None)
     return _derive(m).select(*logical)
 
 
