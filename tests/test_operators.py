@@ -144,3 +144,16 @@ def test_spread_null_keys_still_match(spark):
         assert spread.columns == plain.columns
         assert sorted(map(str, spread.collect())) == sorted(map(str, plain.collect()))
         assert spread.count() == 30
+
+
+def test_ranks_do_not_depend_on_reused_shuffles(spark):
+    df = spark.range(200_000).select(F.pmod(F.xxhash64("id"), F.lit(150_000)).alias("v"))
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        ranks = value_rank_counts(df, "v", 7)
+        wrong = ranks.join(df.groupBy("v").count(), "v").where("n_equal != count or n_smaller + n_equal + n_larger != n_total")
+        assert wrong.count() == 0
+        place = ranks.orderBy("v").toPandas()
+        assert (place.n_smaller == place.n_equal.cumsum() - place.n_equal).all()
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")

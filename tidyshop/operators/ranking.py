@@ -1,65 +1,46 @@
 """Exact global ranks without a single-partition window.
 
 ``rank() OVER (ORDER BY x)`` with no partition sends the whole table to one task.
-Here the values are first reduced to distinct values with their counts, range
-partitioned on the value (equal values always land in the same partition) and sorted
-within partitions; a pandas pass over each sorted partition yields the count of
-smaller values inside it, and per-partition totals (one row per partition, so their
-size is bounded by the partition count) turn that into a global count.
+Here the values are first reduced to distinct values with their counts and divided into
+ranges. A window inside each range counts the smaller values there, and the totals of the
+ranges (one row each, so their size is bounded by the partition count) turn that into a
+global count.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+
+from tidyshop.session import checkpoint_root
+
+
+def numbered_ranges(df: DataFrame, partitions: int | None, *cols: str) -> DataFrame:
+    """``df`` with the number of each row's range of ``cols`` in ``_range``.
+
+    Spark samples the boundaries anew whenever it repeats the shuffle, so the numbered rows are
+    checkpointed: all that reads them sees the same ranges."""
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartitionByRange(parts, *cols).withColumn("_range", F.spark_partition_id()).checkpoint()
 
 
 def value_rank_counts(df: DataFrame, col: str, partitions: int | None = None) -> DataFrame:
     """Per distinct non-null value of ``col``: rows with a smaller value
     (``n_smaller``), rows with that value (``n_equal``) and rows with a larger value
     (``n_larger``), counted over all non-null rows of ``df``; plus ``n_total``."""
-    spark = df.sparkSession
-    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     counts = df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("n_equal"))
-    ranged = (
-        counts.repartitionByRange(parts, col)
-        .sortWithinPartitions(col)
-        .withColumn("_pid", F.spark_partition_id())
-    )
-    schema = T.StructType(ranged.schema.fields + [T.StructField("_before", T.LongType(), False)])
-
-    def running_before(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = 0
-        for pdf in batches:
-            c = pdf["n_equal"].to_numpy(dtype="int64")
-            cs = c.cumsum()
-            pdf["_before"] = total + cs - c
-            if len(c):
-                total += int(cs[-1])
-            yield pdf
-
-    local = ranged.mapInPandas(running_before, schema)
-    # Per-partition totals by a JVM aggregate over the same ranged data, so the pandas
-    # pass runs once.
-    totals = ranged.groupBy("_pid").agg(F.sum("n_equal").alias("_pt"))
-    earlier = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    everything = Window.partitionBy(F.lit(0))
-    offsets = totals.select(
-        "_pid",
-        F.coalesce(F.sum("_pt").over(earlier), F.lit(0)).alias("_off"),
-        F.sum("_pt").over(everything).alias("n_total"),
+    ranged = numbered_ranges(counts, partitions, col)
+    up_to = Window.partitionBy("_range").orderBy(col).rowsBetween(Window.unboundedPreceding, 0)
+    local = ranged.withColumn("_before", F.sum("n_equal").over(up_to) - F.col("n_equal"))
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = ranged.groupBy("_range").agg(F.sum("n_equal").alias("_rows")).select(
+        "_range",
+        F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_offset"),
+        F.sum("_rows").over(Window.partitionBy(F.lit(0))).alias("n_total"),
     )
-    return (
-        local.join(F.broadcast(offsets), "_pid")
-        .select(
-            col,
-            (F.col("_off") + F.col("_before")).cast("bigint").alias("n_smaller"),
-            F.col("n_equal").cast("bigint"),
-            (F.col("n_total") - F.col("_off") - F.col("_before") - F.col("n_equal")).cast("bigint").alias("n_larger"),
-            F.col("n_total").cast("bigint"),
-        )
+    smaller = F.col("_offset") + F.col("_before")
+    return local.join(F.broadcast(offsets), "_range").select(
+        col, smaller.alias("n_smaller"), "n_equal", (F.col("n_total") - smaller - F.col("n_equal")).alias("n_larger"), "n_total"
     )

@@ -1,56 +1,31 @@
 """Gaps between consecutive rows of each key, without grouping a key into one task.
 
 A window ``lag() OVER (PARTITION BY key ORDER BY t)`` holds each key in one task, so a
-key with a large share of the rows becomes the straggler. Here rows are range
-partitioned on (key, t): a hot key's range is split over several partitions. A
-pandas pass over each sorted partition emits the in-partition gaps; the first and last row
-of every partition (a JVM aggregate, one row per partition, so its size is bounded by
-the partition count) supply the gaps that cross partitions.
+key with a large share of the rows becomes the straggler. Here rows are divided into
+ranges of (key, t), which split a hot key. A window inside each range gives most gaps; the
+first and last row of every range (one row each, so their size is bounded by the partition
+count) supply the gaps between ranges.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+
+from tidyshop.operators.ranking import numbered_ranges
 
 
 def consecutive_gaps(df: DataFrame, key: str, t: str, partitions: int | None = None) -> DataFrame:
     """(key, gap) for every pair of consecutive rows of a key ordered by numeric ``t``
     (rows with null key or ``t`` are ignored). Equal ``t`` values give gap 0."""
-    spark = df.sparkSession
-    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     base = df.select(F.col(key).cast("string").alias("k"), F.col(t).cast("double").alias("t")).where(
         F.col("k").isNotNull() & F.col("t").isNotNull()
     )
-    ranged = (
-        base.repartitionByRange(parts, "k", "t").sortWithinPartitions("k", "t").withColumn("pid", F.spark_partition_id())
-    )
-    out_schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("gap", T.DoubleType())])
-
-    def gaps(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        prev_k = prev_t = None
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            k = pdf["k"].to_numpy(dtype=object)
-            tv = pdf["t"].to_numpy(dtype="float64")
-            pk = pd.Series(k).shift(1).to_numpy(dtype=object)
-            pt = pd.Series(tv).shift(1).to_numpy(dtype="float64")
-            if prev_k is not None:
-                pk[0], pt[0] = prev_k, prev_t
-            same = pk == k
-            yield pd.DataFrame({"k": k[same], "gap": tv[same] - pt[same]})
-            prev_k, prev_t = k[-1], float(tv[-1])
-
-    inner = ranged.mapInPandas(gaps, out_schema)
-    # First and last row of every range partition, by a JVM aggregate over the same
-    # shuffled data (one row per partition).
-    bounds = ranged.groupBy("pid").agg(F.min(F.struct("k", "t")).alias("f"), F.max(F.struct("k", "t")).alias("l"))
-    order = Window.orderBy("pid")
+    ranged = numbered_ranges(base, partitions, "k", "t")
+    before = F.lag("t").over(Window.partitionBy("_range", "k").orderBy("t"))
+    inner = ranged.select("k", (F.col("t") - before).alias("gap")).where(F.col("gap").isNotNull())
+    bounds = ranged.groupBy("_range").agg(F.min(F.struct("k", "t")).alias("f"), F.max(F.struct("k", "t")).alias("l"))
+    order = Window.orderBy("_range")
     edges = bounds.select(
         F.col("f.k").alias("fk"), F.col("f.t").alias("ft"),
         F.lag("l.k").over(order).alias("pk"), F.lag("l.t").over(order).alias("pt"),
