@@ -9,6 +9,7 @@ import pytest
 from tidyshop.plans.audits import dedup_audit
 from tidyshop.plans.cleaners import clean_all
 from tidyshop.plans.master import master_table
+from tidyshop.plans.prepare import prepare_all
 from tidyshop.sources.load import load_tables
 
 FILES = {
@@ -143,3 +144,21 @@ def test_absent_table_is_reported(spark, tmp_path):
     assert status["shop_orders"] and not status["customers"]
     m = master_table(clean_all(tables))
     assert m.count() == 4 and "delivery_days" in m.columns
+
+
+def test_preparation_from_csv_paths(spark, tmp_path):
+    """Tables lie anywhere; one has no declared schema and one is corrupt (made up for the test)."""
+    paths = {}
+    for name, text in {**FILES, "coupons": 'code,share\nA1,0.5\n"B,2",NA\n'}.items():
+        paths[name] = str(tmp_path / f"in-{name}" / "part-0.csv")
+        os.makedirs(os.path.dirname(paths[name]))
+        with open(paths[name], "w", encoding="utf-8") as f:
+            f.write(text)
+    paths["geolocation"] = str(tmp_path / "broken.csv.gz")
+    (tmp_path / "broken.csv.gz").write_bytes(b"not a gzip file")
+    shapes = {r.table_name: (r.row_count, r.column_count) for r in prepare_all(spark, paths, str(tmp_path / "out"), fmt="csv").collect()}
+    assert set(shapes) == set(FILES) - {"geolocation"} | {"coupons", "master"}
+    assert shapes["coupons"] == (2, 2)
+    assert shapes["shop_orders"][0] == 4
+    profile = spark.read.parquet(str(tmp_path / "out" / "quality_report"))
+    assert profile.where("table_name = 'coupons'").count() > 0

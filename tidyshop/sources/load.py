@@ -13,6 +13,7 @@ bounded by the file listing the driver already holds; it is broadcast to the sca
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -154,20 +155,25 @@ def table_path(source_dir: str, name: str, fmt: str = "parquet") -> str:
 
 def load_tables(
     spark: SparkSession,
-    source_dir: str,
-    names: tuple[str, ...] | list[str] = TABLE_NAMES,
+    source: str | Mapping[str, str],
+    names: tuple[str, ...] | list[str] | None = None,
     fmt: str = "parquet",
 ) -> tuple[dict[str, DataFrame], list[LoadOutcome]]:
-    """Load the named raw tables from ``<source_dir>/<name>.<fmt>``.
+    """Load raw tables from the folder ``source`` (``<source>/<name>.<fmt>``, by default the nine
+    known tables) or from one path per table name.
 
-    A table that is absent or unreadable is reported in the outcomes with
-    ``loaded=False`` and left out of the returned mapping; the others still load.
+    A table of another name keeps its columns as they are. A table that is absent or unreadable is
+    reported in the outcomes with ``loaded=False`` and left out of the returned mapping; the others
+    still load.
     """
+    if isinstance(source, str):
+        paths = {name: table_path(source, name, fmt) for name in names or TABLE_NAMES}
+    else:
+        paths = {name: source[name] for name in names or source}
     tables: dict[str, DataFrame] = {}
     outcomes: list[LoadOutcome] = []
-    for name in names:
-        schema = RAW_SCHEMAS[name]
-        path = table_path(source_dir, name, fmt)
+    for name, path in paths.items():
+        schema = RAW_SCHEMAS.get(name, T.StructType())
         try:
             if fmt == "parquet":
                 df = read_parquet_table(spark, path, schema)
