@@ -68,6 +68,7 @@ def test_satisfaction_learns_planted_lateness(spark):
             score = 6.0 - score if score != 3.0 else score
         rows.append((f"o{i}", 1, f"s{i % 7}", rng.uniform(10, 200), rng.uniform(1, 30), score,
                      rng.randint(1, 30), est, delivered))
+    rows += [(f"new{i}", 1, "s1", 0.0, 0.0, None, 5, est, est + dt.timedelta(days=15 * (i % 2))) for i in range(20)]
     master = spark.createDataFrame(
         rows,
         "order_id string, order_item_id long, seller_id string, price double, freight_value double, review_score double,"
@@ -75,7 +76,10 @@ def test_satisfaction_learns_planted_lateness(spark):
     )
     preds, auc = satisfaction_predictions(master)
     assert auc > 0.8
-    assert preds.count() == 600 and preds.where(F.col("split") == "test").count() > 0
+    assert preds.count() == 620 and preds.where(F.col("split") == "test").count() > 0
+    unreviewed = preds.where(F.col("split") == "new").toPandas()
+    assert len(unreviewed) == 20 and unreviewed.satisfied.isna().all()
+    assert (unreviewed.predicted == [int(int(o[3:]) % 2 == 0) for o in unreviewed.order_id]).all()
 
 
 def test_satisfaction_runs_on_sample(spark, src):
