@@ -215,6 +215,16 @@ def test_mix_reaches_its_targets(spark, docs):
     assert mixing.mix(docs).count() == docs.count()
 
 
+def test_a_rare_source_does_not_shrink_the_mix(spark):
+    common = spark.range(2000).selectExpr("id AS doc_id", "concat('s', id % 3) AS source", "'en' AS lang", "repeat(concat('word', id % 11, ' text '), 200) AS text")
+    rare = spark.range(2000, 2001).selectExpr("id AS doc_id", "'new' AS source", "'en' AS lang", "'word1 text' AS text")
+    mixed = mixing.mix(common.unionByName(rare)).toPandas()
+    assert (mixed.tokens * mixed.probability).sum() / mixed.tokens.sum() == pytest.approx(0.65, abs=1e-3)
+    assert mixed.sampled.mean() == pytest.approx(0.65, abs=0.05)
+    assert mixed[mixed.source == "new"].sampled.all()
+    assert mixed.probability.max() <= 1
+
+
 def test_empty_table(docs):
     none = docs.limit(0)
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
