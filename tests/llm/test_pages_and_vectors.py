@@ -20,6 +20,13 @@ def test_content_blocks():
     assert wrappers.main_text("<!-- <p>no", ()) == ""
 
 
+def test_class_words_do_not_discard_the_content():
+    side = "<div class=sidebar>Links</div>"
+    assert wrappers.main_text(f"<div class='content has-sidebar'><p>A long story</p>{side}</div>", ()) == "A long story"
+    assert wrappers.main_text(f"<main class=with-sidebar><p>Short</p></main>{side * 9}", ()) == "Short"
+    assert wrappers.main_text(f"<div class=no-banner>{side}<article>Short</article></div><div id=comments><article>I agree", ()) == "Short"
+
+
 def test_host_template_is_removed(spark):
     form = "<body><div>Welcome to us</div><div class=c><h2>T{0}</h2><p>text {0}</p><p>same</p></div></body>"
     rows = [(i, f"http://Host.example/{i}", form.format(i), 1) for i in range(6)]

@@ -2,8 +2,9 @@
 
 A page becomes a tree of the elements that hold text. The trees of a host are aligned by simple
 tree matching and merged into one template. A node whose text is the same on every page belongs to
-the template; a node whose text varies is a slot for content. Elements that name their own purpose
-(navigation, footers, forms, adverts, notices, comments) never count as content.
+the template; a node whose text varies is a slot for content. Elements whose tag or role names another
+purpose (navigation, footers, forms) never count as content. Those that only have a class or id word for
+one (adverts, notices, comments) count if they hold the article or most of the text outside the template.
 
 Templates are merged inside each task first, so a host with very many pages sends one small tree
 per task. Only constant texts of a host go back to its pages.
@@ -14,6 +15,7 @@ from __future__ import annotations
 import html
 import json
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from itertools import groupby
@@ -53,48 +55,60 @@ _SPACE = re.compile(r"\s+")
 
 @dataclass
 class Block:
-    """A run of text in one block element; ``path`` names the elements around it."""
+    """A run of text in one block element; ``path`` names the elements around it.
+
+    ``doubts`` numbers those of them whose class or id speaks against content.
+    """
 
     path: tuple[str, ...]
     text: str
     in_article: bool
+    doubts: tuple[int, ...] = ()
 
 
-def _purpose(tag: str, attributes: str, in_article: bool) -> tuple[str, bool]:
-    """The name of an element (tag and class), and whether it can hold content."""
+def _purpose(tag: str, attributes: str, in_article: bool) -> tuple[str, bool, bool]:
+    """The name of an element (tag and class), whether it can hold content, and whether its words speak against it."""
+    fine = tag not in _NO_CONTENT and (tag != "header" or in_article)
     if not attributes.strip():
-        return tag, tag not in _NO_CONTENT and (tag != "header" or in_article)
+        return tag, fine, False
     found = {m[0].lower(): m[1] or m[2] or m[3] for m in _ATTRIBUTE.findall(attributes)}
     words = set(re.split(r"[\s_-]+", f"{found.get('class', '')} {found.get('id', '')}".lower()))
     hidden = re.search(r"\shidden(?:\s|$)|aria-hidden\s*=\s*.?true|display\s*:\s*none", attributes, re.IGNORECASE)
-    fine = tag not in _NO_CONTENT and (in_article or (tag != "header" and "header" not in words)) and not hidden
+    fine, doubtful = fine and not hidden, False
     if tag not in ("html", "body"):
-        fine = fine and not words & _NO_CONTENT_WORDS and found.get("role", "").lower() not in _NO_CONTENT_ROLES
-    return f"{tag}.{found['class'].lower()}" if found.get("class") else tag, fine
+        fine = fine and found.get("role", "").lower() not in _NO_CONTENT_ROLES
+        doubtful = bool(words & _NO_CONTENT_WORDS) or ("header" in words and not in_article)
+    return f"{tag}.{found['class'].lower()}" if found.get("class") else tag, fine, doubtful
 
 
 def page_blocks(page: str) -> list[Block]:
     """The text blocks of a page in page order, without elements that cannot hold content.
 
-    If an ``article`` or ``main`` element holds text, only such elements count.
+    If an ``article`` or ``main`` element holds text, only such elements count. Elements around the
+    first ``main``, or the first ``article`` in it or on a page without one, are never in doubt.
     """
     blocks: list[Block] = []
     stack: list[tuple[str, str]] = []
     texts: list[str] = []
     skipped_from, article_from = None, None
+    doubts: dict[int, int] = {}
+    cleared: set[int] = set()
+    opened, main_seen, article_seen = 0, False, False
 
     def close_block() -> None:
         text = _SPACE.sub(" ", html.unescape("".join(texts))).strip()
         texts.clear()
         if text:
             path = tuple(name for tag, name in stack if tag not in _INLINE)
-            blocks.append(Block(path, text, article_from is not None))
+            blocks.append(Block(path, text, article_from is not None, tuple(doubts.values())))
 
     def pop_to(depth: int) -> None:
         nonlocal skipped_from, article_from
         if skipped_from is None and any(tag not in _INLINE for tag, _ in stack[depth:]):
             close_block()
         del stack[depth:]
+        for place in [d for d in doubts if d >= depth]:
+            del doubts[place]
         if skipped_from is not None and depth <= skipped_from:
             skipped_from = None
         if article_from is not None and depth <= article_from:
@@ -125,18 +139,36 @@ def page_blocks(page: str) -> list[Block]:
                 pop_to(depth)
             if skipped_from is None:
                 close_block()
-        name, fine = _purpose(tag, markup[4] or markup[7] or "", article_from is not None)
-        if not fine and skipped_from is None:
+        name, fine, doubtful = _purpose(tag, markup[4] or markup[7] or "", article_from is not None)
+        if skipped_from is None and (not fine or (doubtful and tag in _INLINE)):
             if tag in _INLINE:
                 texts.append(" ")
             skipped_from = len(stack)
-        if tag in ("article", "main") and skipped_from is None and article_from is None:
-            article_from = len(stack)
+        if doubtful and skipped_from is None:
+            opened += 1
+            doubts[len(stack)] = opened
+        if tag in ("article", "main") and skipped_from is None:
+            if tag == "main" and not main_seen:
+                cleared, main_seen, article_seen = set(doubts.values()), True, False
+            elif tag == "article" and not article_seen and (not main_seen or any(t == "main" for t, _ in stack)):
+                cleared, article_seen = cleared | set(doubts.values()), True
+            if article_from is None and cleared.issuperset(doubts.values()):
+                article_from = len(stack)
         stack.append((tag, name))
     if skipped_from is None:
         texts.append(page[at:])
         close_block()
-    return [b for b in blocks if b.in_article] if any(b.in_article for b in blocks) else blocks
+    for block in blocks:
+        block.doubts = tuple(d for d in block.doubts if d not in cleared)
+    return [b for b in blocks if b.in_article] if any(b.in_article and not b.doubts for b in blocks) else blocks
+
+
+def without_doubtful(blocks: list[Block]) -> list[Block]:
+    """The blocks outside doubtful elements, and those in doubtful elements that hold most of the text."""
+    held = Counter()
+    for block in blocks:
+        held.update(dict.fromkeys((0, *block.doubts), len(block.text)))
+    return [b for b in blocks if all(2 * held[d] > held[0] for d in b.doubts)]
 
 
 @dataclass
@@ -274,7 +306,7 @@ def main_text(page: str, constants: Iterable[str]) -> str:
     blocks, constants = page_blocks(page), set(constants)
     if constants:
         blocks = [b for b in blocks if f"{''.join(f'/{p}' for p in b.path)}:{text_hash(b.text)}" not in constants]
-    return "\n".join(b.text for b in blocks)
+    return "\n".join(b.text for b in without_doubtful(blocks))
 
 
 def extract_text(pages: DataFrame, key: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:
