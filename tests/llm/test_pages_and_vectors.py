@@ -42,6 +42,15 @@ def test_host_template_is_removed(spark):
     assert wrappers.extract_text(pages.limit(0)).count() == 0
 
 
+def test_copies_of_a_page_are_no_template(spark):
+    rows = [(i, "http://a.example/1", "<body><p>Welcome<div><h2>Told once</h2><blockquote>Only here</blockquote></div>") for i in range(4)]
+    rows += [(4 + i, f"http://a.example/{i}", f"<body><p>Welcome<div><h2>Title {i}</h2></div>") for i in range(4)]
+    pages = spark.createDataFrame(rows, "page_id int, url string, html string").repartition(3)
+    texts = {r.page_id: r.text for r in wrappers.extract_text(pages).collect()}
+    assert texts[0] == texts[3] == "Told once\nOnly here"
+    assert texts[5] == "Title 1"
+
+
 def test_tree_matching_aligns_optional_nodes():
     trees = [wrappers.page_tree(wrappers.page_blocks(p)) for p in ("<div><h2>a</h2><p>b</div>", "<div><h2>a</h2><ul><li>c</ul><p>d</div>")]
     assert wrappers.tree_match(*trees)[0] == 4

@@ -6,8 +6,9 @@ the template; a node whose text varies is a slot for content. Elements whose tag
 purpose (navigation, footers, forms) never count as content. Those that only have a class or id word for
 one (adverts, notices, comments) count if they hold the article or most of the text outside the template.
 
-Templates are merged inside each task first, so a host with very many pages sends one small tree
-per task. Only constant texts of a host go back to its pages.
+Copies of a page count once, as they say nothing about what different pages share. Templates are merged
+inside each task first, so a host with very many pages sends one small tree per task to the last merge.
+Only constant texts of a host go back to its pages.
 """
 
 from __future__ import annotations
@@ -271,12 +272,18 @@ def _host_batch(templates: dict[str, Node]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(list(templates), pa.string()), pa.array(trees, pa.string())], ["host", "tree"])
 
 
-def _page_templates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _page_trees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        trees = [json.dumps(page_tree(page_blocks(page.as_py() or "")).to_list()) for page in batch.column("html")]
+        yield pa.RecordBatch.from_arrays([batch.column("host"), pa.array(trees, pa.string())], ["host", "tree"])
+
+
+def _merged_trees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     templates: dict[str, Node] = {}
     for batch in batches:
-        for name, page in zip(batch.column("host"), batch.column("html"), strict=True):
-            tree, name = page_tree(page_blocks(page.as_py() or "")), name.as_py()
-            templates[name] = merge(templates[name], tree) if name in templates else tree
+        for name, tree in zip(batch.column("host").to_pylist(), batch.column("tree"), strict=True):
+            node = Node.from_list(json.loads(tree.as_py()))
+            templates[name] = merge(templates[name], node) if name in templates else node
         if len(templates) > _MAX_HOSTS:
             yield _host_batch(templates)
             templates = {}
@@ -297,7 +304,8 @@ def _host_constants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 def host_templates(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
     """``host`` and ``constants`` (see :func:`constant_texts`) of each host that has any."""
     source = pages.select(host(pages[url]).alias("host"), pages[html].alias("html")).where("host IS NOT NULL")
-    parts = source.mapInArrow(_page_templates, "host string, tree string")
+    different = source.mapInArrow(_page_trees, "host string, tree string").distinct()
+    parts = different.mapInArrow(_merged_trees, "host string, tree string")
     return parts.repartition("host").sortWithinPartitions("host").mapInArrow(_host_constants, "host string, constants array<string>")
 
 
