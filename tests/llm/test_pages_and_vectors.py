@@ -98,3 +98,15 @@ def test_neighbours_match_brute_force(spark):
         assert np.allclose(part.score, scores[query, part.vec_id])
     assert np.mean(hits) > 0.9
     assert neighbours.nearest(table.limit(0), F.col("vec_id") == 0).count() == 0
+
+
+def test_a_very_long_vector_does_not_hide_neighbours(spark):
+    vectors = np.random.default_rng(6).normal(size=(3000, 16))
+    vectors[7] *= 500
+    table = spark.createDataFrame([(i, [float(x) for x in v]) for i, v in enumerate(vectors)], "vec_id bigint, embedding array<double>")
+    found = neighbours.nearest(table, F.col("vec_id") % 100 == 0, count=10).toPandas()
+    scores = vectors @ vectors.T
+    np.fill_diagonal(scores, -np.inf)
+    hits = [len(set(np.argsort(-scores[query])[:10]) & set(part.vec_id)) / 10 for query, part in found.groupby("query_id")]
+    assert len(hits) == 30
+    assert np.mean(hits) > 0.9

@@ -9,8 +9,9 @@ A query starts at its own node and follows the graph greedily: the best nodes fo
 has not visited yet are joined to their neighbours, until nothing near is unvisited or the steps run out. The nodes found
 are scored again with the original vectors.
 
-Vectors are compared as codes of one byte per component. A few more components make all codes equally
-long, so that the nearest code has the largest inner product, whatever the lengths of the vectors.
+Vectors are compared as codes of one byte per component, each with a step of its own, so that a very long
+vector does not blur the others. The graph compares vectors as if one more component made all of them
+equally long; then the nearest has the largest inner product, whatever the lengths of the vectors.
 """
 
 from __future__ import annotations
@@ -49,10 +50,24 @@ class SearchPlan:
     hops: int = 8
 
 
-def _codes(column: pa.Array) -> np.ndarray:
-    """Codes as rows of small numbers; the column must not be empty."""
+def _codes(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Codes as rows of small whole numbers, their steps, and what their added component lacks to 1.
+
+    The column must not be empty.
+    """
     data = column.to_pylist()
-    return np.frombuffer(b"".join(data), np.int8).reshape(len(data), -1).astype(np.float32)
+    rows = np.frombuffer(b"".join(data), np.int8).reshape(len(data), -1)
+    step, lack = np.ascontiguousarray(rows[:, -8:]).view(np.float32).T
+    return rows[:, :-8].astype(np.float32), step, lack
+
+
+def _nearness(a: tuple[np.ndarray, ...], b: tuple[np.ndarray, ...]) -> np.ndarray:
+    """Inner products of equally long vectors, less 1, which keeps small differences.
+
+    Products of whole numbers are exact, so a pair has the same score in every task.
+    """
+    (x, x_step, x_lack), (y, y_step, y_lack) = a, b
+    return (x @ y.T) * np.outer(x_step, y_step) - (x_lack[:, None] + y_lack - np.outer(x_lack, y_lack))
 
 
 def _links(scores: list[np.ndarray], nodes: list[np.ndarray]) -> pa.Array:
@@ -77,23 +92,20 @@ def distinct_vectors(df: DataFrame, key: str, vector: str, members: int) -> Data
 
 
 def vector_codes(nodes: DataFrame) -> DataFrame:
-    """``node``, ``code`` (as stored in the graph) and ``query`` (as used to search it)."""
-    largest = F.array_max(F.transform("vector", lambda x: F.abs(x)))
-    longest, component = nodes.agg(F.max("length"), F.max(largest)).first()
-    longest, component = longest or 1.0, component or 1.0
-    step = component / longest / 127
-    extra = int(np.ceil((longest / component) ** 2))
-
-    @F.arrow_udf("struct<code: binary, query: binary>")
+    """``node`` and ``code``: a byte for each component, then the step and the lack (see :func:`_codes`) as floats."""
+    longest = nodes.agg(F.max("length")).first()[0] or 1.0
+
+    @F.arrow_udf("binary")
     def encode(vectors: pa.Array) -> pa.Array:
-        rows = [np.array(v, np.float64) / longest for v in vectors.to_pylist()]
-        rest = [np.full(extra, np.sqrt(max(0.0, 1 - v @ v) / extra)) for v in rows]
-        code = [np.append(v, r) / step for v, r in zip(rows, rest, strict=True)]
-        query = [np.append(v * 127 / np.abs(v).max(), np.zeros(extra)) for v in rows]
-        packed = [pa.array([c.round().astype(np.int8).tobytes() for c in part], pa.binary()) for part in (code, query)]
-        return pa.StructArray.from_arrays(packed, ["code", "query"])
+        codes = []
+        for vector in vectors.to_pylist():
+            v = np.array(vector, np.float64) / longest
+            step, square = np.abs(v).max() / 127, min(1.0, v @ v)
+            tail = np.array([step, square / (1 + np.sqrt(1 - square))], np.float32)
+            codes.append((v / step).round().astype(np.int8).tobytes() + tail.tobytes())
+        return pa.array(codes, pa.binary())
 
-    return nodes.select("node", encode("vector").alias("c")).select("node", "c.*")
+    return nodes.select("node", encode("vector").alias("code"))
 
 
 def _closest(links: DataFrame, degree: int) -> DataFrame:
@@ -112,7 +124,7 @@ def _block_links(degree: int):
             for start in range(0, batch.num_rows, _BLOCK):
                 part = batch.slice(start, _BLOCK)
                 nodes, codes = part.column("node").to_numpy(), _codes(part.column("code"))
-                scores = codes @ codes.T
+                scores = _nearness(codes, codes)
                 np.fill_diagonal(scores, -np.inf)
                 count = min(degree, len(nodes) - 1)
                 if count:
@@ -130,11 +142,11 @@ def first_graph(codes: DataFrame, plan: SearchPlan) -> DataFrame:
     """
     count = min(plan.landmarks, codes.count() // (_BLOCK // 2) + 1)
     sample = codes.orderBy(F.xxhash64("node"), "node").limit(count).select("code").collect()
-    landmarks = np.stack([np.frombuffer(r.code, np.int8) for r in sample] or [np.zeros(1)]).astype(np.float32)
+    landmarks = _codes(pa.array([bytes(r.code) for r in sample])) if sample else None
 
     @F.arrow_udf("array<int>")
     def nearest(code: pa.Array) -> pa.Array:
-        return pa.array(np.argsort(-(_codes(code) @ landmarks.T), axis=1)[:, : plan.cells].tolist() if len(code) else [], pa.list_(pa.int32()))
+        return pa.array(np.argsort(-_nearness(_codes(code), landmarks), axis=1)[:, : plan.cells].tolist() if len(code) else [], pa.list_(pa.int32()))
 
     near = codes.select("node", "code", nearest("code").alias("near"))
     dealt = near.select("*", F.explode("near").alias("cell")).repartition("cell").sortWithinPartitions("cell", "near", "node").select("node", "code")
@@ -177,8 +189,8 @@ def _compare_neighbours(degree: int):
             ids, ends = batch.column("ids").flatten().to_numpy(), np.cumsum(batch.column("ids").value_lengths().to_numpy())
             found = []
             for a, b in zip(np.append(0, ends[:-1]), ends, strict=True):
-                part = flat[a:b]
-                scores = part @ part.T
+                part = tuple(c[a:b] for c in flat)
+                scores = _nearness(part, part)
                 np.fill_diagonal(scores, -np.inf)
                 x, y = np.nonzero(scores > floors[a:b, None])
                 found.append((ids[a:b][x], ids[a:b][y], scores[x, y]))
@@ -205,11 +217,11 @@ def _score(queries: pa.Array, ids: pa.Array, codes: pa.Array, floors: pa.Array)
     """Neighbours that score above the weakest node a query keeps."""
     if not len(queries):
         return pa.array([], _LINK_TYPE)
-    flat, names = _codes(codes.flatten()), ids.flatten().to_numpy()
+    (flat, steps, _), names = _codes(codes.flatten()), ids.flatten().to_numpy()
     ends, floor = np.cumsum(ids.value_lengths().to_numpy()), floors.to_numpy()
     scores, nodes = [], []
-    for i, (query, a, b) in enumerate(zip(_codes(queries), np.append(0, ends[:-1]), ends, strict=True)):
-        found = flat[a:b] @ query
+    for i, (query, a, b) in enumerate(zip(_codes(queries)[0], np.append(0, ends[:-1]), ends, strict=True)):
+        found = (flat[a:b] @ query) * steps[a:b]
         near = found > floor[i]
         scores.append(found[near])
         nodes.append(names[a:b][near])
@@ -267,7 +279,7 @@ def nearest(df: DataFrame, is_query: Column, count: int = 20, key: str = "vec_id
     wanted = df.where(is_query).select(df[key].alias("query_id"), F.transform(vector, lambda x: x.cast("double")).alias("vector"))
     asked = stored(wanted.join(nodes.select("vector", "node"), "vector").select("query_id", "node"))
     queries = asked.select("node").distinct()
-    pools = search_graph(codes.join(queries, "node").select("node", "query"), around, plan)
+    pools = search_graph(codes.join(queries, "node").select("node", F.col("code").alias("query")), around, plan)
     near = F.explode(F.array_distinct(F.concat(F.array("node"), F.slice("pool.w", 1, 3 * count)))).alias("found")
     found = pools.select("node", near).join(nodes.select("node", "vector"), "node").join(nodes.select(F.col("node").alias("found"), F.col("vector").alias("other"), "members"), "found")
     score = F.aggregate(F.zip_with("vector", "other", lambda a, b: a * b), F.lit(0.0), lambda a, x: a + x)
