@@ -110,3 +110,11 @@ def test_a_very_long_vector_does_not_hide_neighbours(spark):
     hits = [len(set(np.argsort(-scores[query])[:10]) & set(part.vec_id)) / 10 for query, part in found.groupby("query_id")]
     assert len(hits) == 30
     assert np.mean(hits) > 0.9
+
+
+def test_a_search_follows_a_long_path(spark):
+    nodes = spark.range(13).selectExpr("id AS node", "array(id + 1.0D, 0.0D) AS vector", "id + 1.0D AS length")
+    codes = neighbours.vector_codes(nodes)
+    around = codes.selectExpr("node - 1 AS node", "array(node) AS ids", "array(code) AS codes")
+    start = codes.where("node = 0").selectExpr("node", "code AS query")
+    assert neighbours.search_graph(start, around, neighbours.SearchPlan()).first().pool[0].w == 12

@@ -6,8 +6,8 @@ codes of all neighbours of a node, in both directions, and any two of them that
 other than what they have become neighbours. Rounds end when few links change.
 
 A query starts at its own node and follows the graph greedily: the best nodes found so far that it
-has not visited yet are joined to their neighbours, until nothing near is unvisited or the steps run out. The nodes found
-are scored again with the original vectors.
+has not visited yet are joined to their neighbours, until nothing near is unvisited. The nodes found are
+scored again with the original vectors.
 
 Vectors are compared as codes of one byte per component, each with a step of its own, so that a very long
 vector does not blur the others. The graph compares vectors as if one more component made all of them
@@ -35,19 +35,17 @@ _LINK_TYPE = pa.list_(pa.struct([("s", pa.float32()), ("w", pa.int64())]))
 @dataclass(frozen=True)
 class SearchPlan:
     """``degree``: links kept per node and direction. ``beam``: nodes a query keeps while it searches,
-    ``width``: how many of them it visits at a time. ``rounds``: most rounds of NN-descent, which end
-    when less than ``change`` of all links are new. ``landmarks``: most vectors sampled to form blocks.
-    ``cells``: how many of its nearest landmarks a vector joins. ``hops``: most steps of a search.
+    ``width``: how many of them it visits at a time. ``change``: NN-descent ends when no more than this
+    share of all links is new. ``landmarks``: most vectors sampled to form blocks. ``cells``: how many of
+    its nearest landmarks a vector joins.
     """
 
     degree: int = 24
-    beam: int = 320
+    beam: int = 384
     width: int = 128
-    rounds: int = 4
     change: float = 0.02
     landmarks: int = 2048
     cells: int = 8
-    hops: int = 8
 
 
 def _codes(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -203,14 +201,13 @@ def _compare_neighbours(degree: int):
 def neighbour_graph(codes: DataFrame, plan: SearchPlan) -> DataFrame:
     """``node`` and its ``links`` (score, node), best first."""
     graph = stored(first_graph(codes, plan))
-    for _ in range(plan.rounds):
+    while True:
         found = neighbourhoods(graph, codes, plan.degree).mapInArrow(_compare_neighbours(plan.degree), _PAIRS)
         known = graph.select("node", F.explode("links").alias("l")).select("node", "l.w", "l.s", F.lit(True).alias("old"))
         graph = stored(_closest(known.unionByName(found.withColumn("old", F.lit(False))), plan.degree))
         new, links = graph.agg(F.sum("fresh"), F.sum(F.size("links"))).first()
         if not links or new <= plan.change * links:
-            break
-    return graph
+            return graph
 
 
 def _score(queries: pa.Array, ids: pa.Array, codes: pa.Array, floors: pa.Array) -> pa.Array:
@@ -252,7 +249,7 @@ def search_graph(queries: DataFrame, around: DataFrame, plan: SearchPlan) -> Dat
     scored, step = F.arrow_udf(_score, _LINK), _next_step(plan.beam, plan.width)
     none = F.array().cast("array<bigint>")
     state = queries.select("node", "query", F.array().cast(_LINK).alias("pool"), none.alias("seen"), F.array("node").alias("next"))
-    for _ in range(plan.hops):
+    while True:
         full = F.size("pool") >= plan.beam // 2
         steps = state.select("node", "query", F.when(full, F.element_at("pool", -1)["s"]).otherwise(-1e9).cast("float").alias("floor"), F.explode("next").alias("at"))
         reached = steps.join(around.select(F.col("node").alias("at"), "ids", "codes"), "at")
@@ -261,8 +258,7 @@ def search_graph(queries: DataFrame, around: DataFrame, plan: SearchPlan) -> Dat
         both = before.unionByName(found, allowMissingColumns=True).groupBy("node").agg(F.first("own", ignorenulls=True).alias("own"), F.flatten(F.collect_list("pool")).alias("pool"))
         state = stored(both.select("node", "own.*", step("pool", "own.seen").alias("step")).select("node", "query", "seen", "step.*"))
         if not state.where(F.size("next") > 0).limit(1).count():
-            break
-    return state.select("node", "pool")
+            return state.select("node", "pool")
 
 
 def nearest(df: DataFrame, is_query: Column, count: int = 20, key: str = "vec_id", vector: str = "embedding", plan: SearchPlan | None = None) -> DataFrame:
