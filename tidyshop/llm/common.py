@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
@@ -55,3 +56,17 @@ def slices(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int = 8 <<
                 rows = (rows + 1) // 2
             yield batch.slice(start, rows)
             start += rows
+
+
+def best_rows(owner: np.ndarray, key: np.ndarray, score: np.ndarray, count: int) -> np.ndarray:
+    """Places of the ``count`` highest scores of each owner, best first; ties go to the smaller key."""
+    order = np.lexsort((key, -score, owner))
+    mine = owner[order]
+    return order[np.arange(len(order)) - np.searchsorted(mine, mine) < count]
+
+
+def reaches_best(scores: np.ndarray, count: int) -> np.ndarray:
+    """Which entries are among the ``count`` highest of their row, all ties of the last one included."""
+    if scores.shape[1] <= count:
+        return np.ones(scores.shape, bool)
+    return scores >= np.partition(scores, -count, axis=1)[:, -count, None]

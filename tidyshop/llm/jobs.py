@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidyshop.llm import mixing, neighbours, packing, personal_data, repeats, repetition, sharding, simhash, warc, wrappers
+from tidyshop.llm import lexical, mixing, neighbours, packing, personal_data, repeats, repetition, sharding, simhash, warc, wrappers
 from tidyshop.llm.common import read_table, shared_path
 
 SHARDS = 24
@@ -91,3 +91,8 @@ def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest other vectors of every twentieth vector."""
     return neighbours.nearest(read_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match the words of each benchmark item best."""
+    return lexical.search(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
