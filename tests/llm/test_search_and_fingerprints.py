@@ -88,11 +88,11 @@ def test_anchors_depend_on_nothing_around_them(spark):
     assert {(a.place, a.hash) for a in found[1] if 50 <= a.place <= 342} == inside
     assert 60 < len(inside) < 120
     assert [len(found[i]) for i in (3, 4, 5, 6)] == [0, 0, 1, 1]
-    pairs = rows.alias("x").join(rows.alias("y")).select("x.i", F.col("y.i").alias("j"), syncmers.likeness(F.col("x.a"), F.col("y.a")).alias("l"))
+    pairs = rows.alias("x").join(rows.alias("y")).select("x.i", F.col("y.i").alias("j"), syncmers.likeness(F.col("x.a.hash"), F.col("y.a.hash")).alias("l"))
     like = {(r.i, r.j): r.l for r in pairs.collect()}
     assert all(like[i, i] == 1 for i in range(len(texts)))
     assert like[0, 9] == like[3, 4] == 1
     assert like[0, 2] == like[5, 6] == like[0, 3] == 0
     assert 0.7 < like[0, 1] < 0.9
-    prints = {r.i: r.f for r in rows.select("i", syncmers.fingerprint(F.col("a")).alias("f")).collect()}
+    prints = {r.i: r.f for r in rows.select("i", syncmers.fingerprint(F.col("a.hash")).alias("f")).collect()}
     assert prints[0] == prints[9] == "".join(f"{a.hash & 0xFFFFFFFF:08X}" for a in found[0])

@@ -62,16 +62,16 @@ def anchors(text: Column) -> Column:
     return _with(words, chosen_or_all)
 
 
-def fingerprint(found: Column) -> Column:
+def fingerprint(hashes: Column) -> Column:
     """The hashes of a text's :func:`anchors` in its order, eight hex digits each."""
-    return F.array_join(F.transform(found["hash"], lambda h: F.right(F.hex(h.cast("long") + (1 << 32)), F.lit(8))), "")
+    return F.array_join(F.transform(hashes, lambda h: F.right(F.hex(h.cast("long") + (1 << 32)), F.lit(8))), "")
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """How much two texts share, from their :func:`anchors`: 0 (nothing) to 1 (the same anchors).
+    """How much two texts share, from the hashes of their :func:`anchors`: 0 (nothing) to 1 (the same anchors).
 
     Twice the number of different hashes in both, over the sum of those in each; 1 if neither has any.
     """
-    shared = F.size(F.array_intersect(a["hash"], b["hash"]))
-    each = F.size(F.array_distinct(a["hash"])) + F.size(F.array_distinct(b["hash"]))
+    shared = F.size(F.array_intersect(a, b))
+    each = F.size(F.array_distinct(a)) + F.size(F.array_distinct(b))
     return F.when(each == 0, 1.0).otherwise(2 * shared / F.nullif(each, F.lit(0)))
