@@ -1,9 +1,9 @@
 """Filling missing values with an exact per-group median.
 
-Medians are computed with one grouped aggregate (all columns at once) and joined
-back on the group key. The aggregate is two-phase; the joined median table has one
-row per group, so Spark's adaptive planner broadcasts it when its measured size is
-small and falls back to a shuffle join otherwise.
+The medians of all columns are found together, by ranks that are spread over tasks, and
+joined back on the group key. The joined median table has one row per group, so Spark's
+adaptive planner broadcasts it when its measured size is small and falls back to a
+shuffle join otherwise.
 """
 
 from __future__ import annotations
@@ -13,14 +13,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidyshop.operators.group_ranks import group_quantiles
+
 
 def group_medians(df: DataFrame, group: str, columns: Sequence[str], prefix: str = "median_") -> DataFrame:
-    """Exact median (mean of the two middle values for an even count) per non-null group."""
-    return (
-        df.where(F.col(group).isNotNull())
-        .groupBy(group)
-        .agg(*[F.median(F.when(~F.isnan(c), F.col(c))).alias(prefix + c) for c in columns])
-    )
+    """Exact median (mean of the two middle values for an even count) per non-null group
+    that has a value in any of ``columns``."""
+    values = F.array(*[F.struct(F.lit(c).alias("_column"), F.col(c).cast("double").alias("_value")) for c in columns])
+    long = df.where(F.col(group).isNotNull()).select(group, F.inline(values))
+    medians = group_quantiles(long, [group, "_column"], "_value", {"_median": 0.5})
+    return medians.groupBy(group).agg(*[F.max(F.when(F.col("_column") == c, F.col("_median"))).alias(prefix + c) for c in columns])
 
 
 def fill_with_group_median(

@@ -218,6 +218,13 @@ def freight_share_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
     return O.freight_share_by_state(_master(spark, source_dir))
 
 
+def nearest_seller_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    c = cleaned_tables(spark, source_dir, "shop_orders", "order_items", "sellers", "customers", "geolocation")
+    products = C.apply_steps(_load(spark, source_dir, "products")["products"], C.PRODUCT_STEPS)
+    lines = S.lines_of_clean_orders(c["order_items"], c["shop_orders"])
+    return O.nearest_seller_by_category(lines, products, c["sellers"], c["customers"], c["geolocation"])
+
+
 def geo_order_density(spark: SparkSession, source_dir: str) -> DataFrame:
     return O.geo_order_density(_master(spark, source_dir, "geolocation"))
 
@@ -250,6 +257,10 @@ def payment_type_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     return S.payment_type_mix(cleaned_tables(spark, source_dir, "payments")["payments"])
 
 
+def payment_installment_value_bands(spark: SparkSession, source_dir: str) -> DataFrame:
+    return S.payment_installment_value_bands(cleaned_tables(spark, source_dir, "payments")["payments"])
+
+
 def installment_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
     return S.installment_distribution(cleaned_tables(spark, source_dir, "payments")["payments"])
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidyshop.functions.geo import haversine_km
 from tidyshop.functions.time import days_between_floor, hours_between, month_key
+from tidyshop.operators.nearest import nearest_per_group
 
 
 def delivered_orders(clean_orders: DataFrame) -> DataFrame:
@@ -239,3 +240,18 @@ def geo_order_density(master: DataFrame) -> DataFrame:
         )
         .agg(F.count_distinct("order_id").alias("orders"))
     )
+
+
+def nearest_seller_by_category(lines: DataFrame, products: DataFrame, clean_sellers: DataFrame, clean_customers: DataFrame, clean_geolocation: DataFrame) -> DataFrame:
+    """For every located postal prefix of customers and every category, the nearest seller who has sold it.
+
+    ``lines`` are lines of cleaned orders, ``products`` one row per product. Sellers without a
+    location and products without a category are left out; all other sellers count at any distance."""
+    located = clean_geolocation.select(F.col("geolocation_zip_code_prefix").alias("_prefix"), F.col("geolocation_lat").alias("lat"), F.col("geolocation_lng").alias("lng"))
+    category = products.where(F.col("product_category_name").isNotNull()).select("product_id", "product_category_name")
+    sold = lines.select("seller_id", "product_id").distinct().join(category, "product_id").select("seller_id", "product_category_name").distinct()
+    at = clean_sellers.select("seller_id", F.col("seller_zip_code_prefix").alias("_prefix"))
+    # Sellers at one prefix are equally far from everywhere, so the smallest id stands for them.
+    points = sold.join(at, "seller_id").groupBy("product_category_name", "_prefix").agg(F.min("seller_id").alias("seller_id")).join(located, "_prefix")
+    places = clean_customers.select(F.col("customer_zip_code_prefix").alias("_prefix")).distinct().join(located, "_prefix")
+    return nearest_per_group(places.withColumnRenamed("_prefix", "customer_zip_code_prefix"), points, "customer_zip_code_prefix", "product_category_name", "seller_id")

@@ -68,7 +68,7 @@ def category_median_dimensions(products_with_translation: DataFrame) -> DataFram
         "product_category_name",
         *[F.col("median_" + c).alias("median_" + c.removeprefix("product_")) for c in dims],
     )
-    return counts.join(renamed, "product_category_name")
+    return counts.join(renamed, "product_category_name", "left")
 
 
 def delivery_days_per_order(clean_orders: DataFrame) -> DataFrame:

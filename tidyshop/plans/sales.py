@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidyshop.functions.time import month_key
+from tidyshop.operators.group_ranks import group_quantiles, group_ranks
 from tidyshop.plans.cleaners import VALID_ORDER_STATUSES
 
 
@@ -131,13 +132,28 @@ def heavy_hitter_products(lines: DataFrame, min_share: float = 0.005) -> DataFra
 
 def category_price_percentiles(master: DataFrame) -> DataFrame:
     """Exact price quartiles per English category, linear interpolation between ranks."""
-    q = F.percentile(F.col("price"), [0.25, 0.5, 0.75])
-    return (
-        master.where(F.col("price").isNotNull())
-        .groupBy(F.col("product_category_name_english").alias("category"))
-        .agg(F.count(F.lit(1)).alias("lines"), q.alias("_q"))
-        .select("category", "lines", F.col("_q")[0].alias("p25"), F.col("_q")[1].alias("p50"), F.col("_q")[2].alias("p75"))
-    )
+    lines = master.select(F.col("product_category_name_english").alias("category"), "price")
+    quartiles = group_quantiles(lines, ["category"], "price", {"p25": 0.25, "p50": 0.5, "p75": 0.75})
+    return quartiles.withColumnRenamed("rows", "lines")
+
+
+def payment_installment_value_bands(clean_payments: DataFrame, bands: int = 4) -> DataFrame:
+    """Credit-card payments of each instalment count in bands of equal size by value.
+
+    Edge k of n payments is the value at rank ceil(k * n / bands). Equal values share a band, so a
+    band can hold more than its part or none, and then it has no row."""
+    cards = clean_payments.where(F.col("payment_type") == "credit_card")
+    ranked = group_ranks(cards, ["payment_installments"], "payment_value")
+    # A value is up to edge k if fewer than ceil(k * n / bands) values are smaller.
+    band = F.floor(F.col("before") * bands / F.col("total")).cast("int") + 1
+    found = ranked.groupBy("payment_installments", band.alias("band")).agg(
+        F.min("payment_value").alias("_smallest"),
+        F.max("payment_value").alias("upper_edge"),
+        F.sum("rows").alias("payments"),
+        F.sum(F.col("payment_value") * F.col("rows")).alias("total_value"),
+    )
+    below = F.lag("upper_edge").over(Window.partitionBy("payment_installments").orderBy("band"))
+    return found.select("payment_installments", "band", F.coalesce(below, "_smallest").alias("lower_edge"), "upper_edge", "payments", "total_value")
 
 
 def month_over_month_growth(master: DataFrame) -> DataFrame:
