@@ -3,78 +3,155 @@
 Input: for every raw table, its files in file-name order; batch ``k`` brings the
 ``k``-th file of each table. For each batch not yet committed:
 
-1. the master is rebuilt over all files seen so far (keep-first rules, medians and
-   joins depend on every earlier row, so the cleaned tables are rebuilt);
-2. every order is summarised by a signature (row count and a sum of row hashes); an
-   order whose signature differs from the stored one, or that exists on one side only,
-   is *affected*;
-3. the new version keeps the stored rows of unaffected orders and takes the rebuilt
-   rows of affected orders, so it always equals a full rebuild;
-4. the version is written to its own folder, then a commit marker for the batch is
-   written. A restart resumes after the last committed batch; a batch whose version was
-   written without its marker is simply rewritten, so no batch is applied twice.
-
-Old versions are kept (readers may still use them); removing them is left to the
-owner of the storage.
+1. the *affected* orders are found from the new rows: orders, lines, payments and reviews name
+   theirs, and a person, location, seller or product reaches its orders through the tables
+   seen so far. A new row for a known key is skipped where the first row counts. The cleaned products
+   are part of the store, so that products whose category median or translation has changed are found
+   by comparison;
+2. only the rows that affected orders need are cleaned and joined, by the same functions as a full run;
+3. the master rows of these orders, and the list of the orders, go to a new folder, then a commit
+   names that folder.
+
+An order's rows are those of the latest batch that lists it, so files of earlier batches are never
+changed, and readers may keep using them. A restart goes on after the last committed batch; a folder
+that no commit names is ignored, so no batch is applied twice. To fold many batches into one, apply the
+files to a new store.
 """
 
 from __future__ import annotations
 
+import uuid
+from functools import reduce
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
-from tidyshop.plans.cleaners import clean_all
+from tidyshop.plans.cleaners import CLEANERS, clean_products
 from tidyshop.plans.master import master_table
 from tidyshop.sources.load import read_parquet_table
 from tidyshop.sources.schemas import RAW_SCHEMAS
 
-
-def _committed(spark: SparkSession, store_dir: str) -> int:
-    try:
-        row = spark.read.json(f"{store_dir}/_commits/*").agg(F.max("batch")).first()
-    except AnalysisException:
-        return -1
-    return -1 if row[0] is None else int(row[0])
+Tables = dict[str, DataFrame]
 
 
-def _version(store_dir: str, batch: int) -> str:
-    return f"{store_dir}/version={batch:06d}"
+def _commits(spark: SparkSession, store_dir: str) -> list[tuple[int, str]]:
+    """The committed batches and their folders, in order."""
+    try:
+        rows = spark.read.schema("batch int, folder string").json(f"{store_dir}/commits").collect()
+    except AnalysisException:  # nothing is stored yet
+        return []
+    return sorted((r.batch, f"{store_dir}/{r.folder}") for r in rows)
 
 
 def stored_master(spark: SparkSession, store_dir: str) -> DataFrame | None:
-    last = _committed(spark, store_dir)
-    return None if last < 0 else spark.read.parquet(_version(store_dir, last))
-
-
-def _signatures(df: DataFrame) -> DataFrame:
-    # The hash skips nulls, so a value that moves to another column would go unseen without the flags.
-    columns = [F.col(c) for c in df.columns]
-    row_hash = F.xxhash64(*columns, *[c.isNull() for c in columns]).cast("decimal(38,0)")
-    return df.groupBy("order_id").agg(F.count(F.lit(1)).alias("_n"), F.sum(row_hash).alias("_h"))
-
-
-def merge_master(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Stored rows of unaffected orders plus rebuilt rows of affected orders."""
-    a, b = _signatures(old).alias("a"), _signatures(new).alias("b")
-    diff = a.join(b, F.col("a.order_id").eqNullSafe(F.col("b.order_id")), "full_outer").where(
-        ~(F.col("a._n").eqNullSafe(F.col("b._n")) & F.col("a._h").eqNullSafe(F.col("b._h")))
-    )
-    affected = diff.select(F.coalesce(F.col("a.order_id"), F.col("b.order_id")).alias("_k"))
-    keep = old.join(affected, old["order_id"].eqNullSafe(affected["_k"]), "left_anti")
-    take = new.join(affected, new["order_id"].eqNullSafe(affected["_k"]), "left_semi")
-    return keep.unionByName(take)
-
-
-def apply_batches(spark: SparkSession, table_files: dict[str, list[str]], store_dir: str) -> DataFrame:
-    """Apply every uncommitted batch to the master stored in ``store_dir``."""
-    batches = max((len(f) for f in table_files.values()), default=0)
-    for k in range(_committed(spark, store_dir) + 1, batches):
-        seen = {t: files[: k + 1] for t, files in table_files.items() if files[: k + 1]}
-        raw = {t: read_parquet_table(spark, files, RAW_SCHEMAS[t]) for t, files in seen.items()}
-        rebuilt = master_table(clean_all(raw))
-        old = stored_master(spark, store_dir)
-        merged = rebuilt if old is None else merge_master(old, rebuilt)
-        merged.write.mode("overwrite").parquet(_version(store_dir, k))
-        spark.createDataFrame([(k,)], "batch int").write.mode("overwrite").json(f"{store_dir}/_commits/batch_{k:06d}")
+    """The master table as of the last committed batch."""
+    folders = [folder for _, folder in _commits(spark, store_dir)]
+    if not folders:
+        return None
+    rows = spark.read.option("mergeSchema", True).parquet(*[f"{f}/master" for f in folders])
+    if len(folders) > 1:
+        latest = spark.read.parquet(*[f"{f}/orders" for f in folders]).groupBy("order_id").agg(F.max("_batch").alias("_batch"))
+        rows = _having(rows, latest, "order_id", "_batch")
+    return rows.drop("_batch")
+
+
+def _having(df: DataFrame, keys: DataFrame, *columns: str) -> DataFrame:
+    """Rows of ``df`` whose ``columns`` are among ``keys``, nulls included. Spark broadcasts the keys if they are few."""
+    return df.join(keys, reduce(lambda a, b: a & b, [df[c].eqNullSafe(keys[c]) for c in columns]), "left_semi")
+
+
+def _new_keys(new: Tables, old: Tables, table: str, key: str) -> DataFrame | None:
+    """Keys of a table that no earlier file has."""
+    if table not in new:
+        return None
+    keys = new[table].select(key).distinct()
+    if table not in old:
+        return keys
+    known = old[table].select(F.col(key).alias("_known")).distinct()
+    return keys.join(known, keys[key].eqNullSafe(known["_known"]), "left_anti")
+
+
+def _changed_products(products: DataFrame, before: DataFrame) -> DataFrame:
+    """Ids of products whose cleaned rows differ from those stored before."""
+    return products.exceptAll(before).unionByName(before.exceptAll(products)).select("product_id").distinct()
+
+
+def affected_orders(new: Tables, old: Tables, seen: Tables, products: DataFrame | None) -> DataFrame:
+    """``order_id`` of every order whose master rows the ``new`` rows can change.
+
+    ``old`` are the tables without and ``seen`` with the new rows; ``products`` are the ids of changed products."""
+    found = [_new_keys(new, old, "shop_orders", "order_id")]
+    found += [new[t].select("order_id") for t in ("order_items", "payments", "reviews") if t in new]
+    orders, items, persons = seen.get("shop_orders"), seen.get("order_items"), seen.get("customers")
+    prefixes = _new_keys(new, old, "geolocation", "geolocation_zip_code_prefix")
+    if orders is not None and persons is not None:
+        newcomers = _new_keys(new, old, "customers", "customer_unique_id")
+        moved = [_having(new["customers"], newcomers, "customer_unique_id")] if newcomers is not None else []
+        if prefixes is not None:
+            moved.append(_having(persons, prefixes.withColumnRenamed("geolocation_zip_code_prefix", "customer_zip_code_prefix"), "customer_zip_code_prefix"))
+        found += [_having(orders, m.select("customer_id").distinct(), "customer_id").select("order_id") for m in moved]
+    if items is not None:
+        sellers = _new_keys(new, old, "sellers", "seller_id")
+        found += [_having(items, keys, c).select("order_id") for keys, c in ((sellers, "seller_id"), (products, "product_id")) if keys is not None]
+    return reduce(DataFrame.unionByName, [f for f in found if f is not None]).distinct()
+
+
+def _needed(seen: Tables, orders: DataFrame) -> Tables:
+    """The raw rows that decide the master rows of ``orders``.
+
+    Where a table keeps the first row per person or review, all rows of that person or review are needed."""
+    part = {t: _having(seen[t], orders, "order_id") for t in ("shop_orders", "order_items", "payments", "reviews") if t in seen}
+    if "reviews" in part:
+        part["reviews"] = _having(seen["reviews"], part["reviews"].select("review_id").distinct(), "review_id")
+    if "customers" in seen:
+        named = _having(seen["customers"], part["shop_orders"].select("customer_id").distinct(), "customer_id")
+        part["customers"] = _having(seen["customers"], named.select("customer_unique_id").distinct(), "customer_unique_id")
+        if "geolocation" in seen:
+            places = part["customers"].select(F.col("customer_zip_code_prefix").alias("geolocation_zip_code_prefix")).distinct()
+            part["geolocation"] = _having(seen["geolocation"], places, "geolocation_zip_code_prefix")
+    if "sellers" in seen and "order_items" in part:
+        part["sellers"] = _having(seen["sellers"], part["order_items"].select("seller_id").distinct(), "seller_id")
+    return part
+
+
+def _apply_batch(spark: SparkSession, files: dict[str, list[str]], batch: int, before: str | None, folder: str) -> None:
+    """Writes the folder of one batch. ``before`` is the folder of the batch before it."""
+
+    def read(chosen: dict[str, list[str]]) -> Tables:
+        return {t: read_parquet_table(spark, f, RAW_SCHEMAS[t]) for t, f in chosen.items() if f}
+
+    seen = read({t: f[: batch + 1] for t, f in files.items()})
+    if "products" in seen:
+        clean_products(seen["products"], seen.get("product_translation")).drop("_ord").write.parquet(f"{folder}/products")
+    products = spark.read.parquet(f"{folder}/products") if "products" in seen else None
+    needed = seen
+    if before is None:
+        orders = seen["shop_orders"].select("order_id").distinct()
+    else:
+        new, old = read({t: f[batch : batch + 1] for t, f in files.items()}), read({t: f[:batch] for t, f in files.items()})
+        changed = products
+        if products is not None and "products" in old:
+            changed = _changed_products(products, spark.read.parquet(f"{before}/products"))
+        orders = affected_orders(new, old, seen, changed)
+    orders.withColumn("_batch", F.lit(batch)).write.parquet(f"{folder}/orders")
+    if before is not None:
+        needed = _needed(seen, spark.read.parquet(f"{folder}/orders").select("order_id"))
+    cleaned = {t: CLEANERS[t](df) for t, df in needed.items() if t in CLEANERS}
+    if products is not None:
+        cleaned["products"] = products
+    master_table(cleaned).withColumn("_batch", F.lit(batch)).write.parquet(f"{folder}/master")
+
+
+def apply_batches(spark: SparkSession, table_files: dict[str, list[str]], store_dir: str) -> DataFrame | None:
+    """Apply every uncommitted batch to the master stored in ``store_dir``, and return the stored table.
+
+    The first file of the orders table must be in the first batch."""
+    done = _commits(spark, store_dir)
+    before = done[-1][1] if done else None
+    for batch in range(len(done), max((len(f) for f in table_files.values()), default=0)):
+        name = f"batch={batch:06d}-{uuid.uuid4().hex}"
+        _apply_batch(spark, table_files, batch, before, f"{store_dir}/{name}")
+        spark.createDataFrame([(batch, name)], "batch int, folder string").coalesce(1).write.mode("append").json(f"{store_dir}/commits")
+        before = f"{store_dir}/{name}"
     return stored_master(spark, store_dir)

@@ -376,15 +376,18 @@ def prepare_all(spark: SparkSession, source_dir: str) -> DataFrame:
     return _prepare(spark, source_dir, _export_dir(spark))
 
 
-def master_incremental_merge(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Applies the raw files as batches (the k-th file of every table per batch) to a
-    master stored below the session's checkpoint folder and returns the stored table."""
+def master_incremental_merge(spark: SparkSession, source_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Applies the raw files as batches (the k-th file of every table per batch) to a stored
+    master and returns the stored table.
+
+    With ``state_dir``, a later call goes on after the last committed batch; without it, the store is a new
+    folder below the session's checkpoint folder."""
     from tidyshop.plans.incremental import apply_batches
     from tidyshop.sources.files import data_set_files
     from tidyshop.session import work_dir
 
     files = {t: data_set_files(spark, f"{source_dir}/{t}.parquet") for t in TABLE_NAMES}
-    return apply_batches(spark, {t: f for t, f in files.items() if f}, work_dir(spark, "master_store", fresh=True))
+    return apply_batches(spark, {t: f for t, f in files.items() if f}, state_dir or work_dir(spark, "master_store", fresh=True))
 
 
 def final_summary(spark: SparkSession, source_dir: str) -> DataFrame:
