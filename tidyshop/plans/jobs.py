@@ -8,11 +8,14 @@ the internal position column.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidyshop import ORDER_COL
 from tidyshop.operators.profile import quality_report as _quality_report
 from tidyshop.plans import audits as A
+from tidyshop.plans import cities
 from tidyshop.plans import cleaners as C
+from tidyshop.plans import labels
 from tidyshop.plans import master as M
 from tidyshop.plans import operations as O
 from tidyshop.plans import persons as P
@@ -173,6 +176,19 @@ def order_gap_days(spark: SparkSession, source_dir: str) -> DataFrame:
     return P.order_gap_days(C.clean_orders(raw["shop_orders"]), raw["customers"])
 
 
+def churn_labels_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = _load(spark, source_dir, "shop_orders", "customers", "payments", "reviews")
+    paid = R.payments_per_order(C.clean_payments(raw["payments"]))
+    return labels.churn_labels_by_month(C.clean_orders(raw["shop_orders"]), raw["customers"], paid, C.clean_reviews(raw["reviews"]))
+
+
+def standardize_city_names(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = _load(spark, source_dir, "customers", "sellers", "geolocation")
+    names = {"customers": "customer", "sellers": "seller", "geolocation": "geolocation"}
+    places = [raw[t].select(F.col(f"{n}_state").alias("state"), F.col(f"{n}_city").alias("city")) for t, n in names.items()]
+    return cities.standardize_city_names(places[0].unionByName(places[1]).unionByName(places[2]))
+
+
 def product_pairs_copurchase(spark: SparkSession, source_dir: str) -> DataFrame:
     return S.product_pairs_copurchase(_lines(spark, source_dir))
 
