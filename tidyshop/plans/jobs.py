@@ -15,7 +15,7 @@ from tidyshop.operators.profile import quality_report as _quality_report
 from tidyshop.plans import audits as A
 from tidyshop.plans import cities
 from tidyshop.plans import cleaners as C
-from tidyshop.plans import labels
+from tidyshop.plans import forecast, labels
 from tidyshop.plans import master as M
 from tidyshop.plans import operations as O
 from tidyshop.plans import persons as P
@@ -294,6 +294,22 @@ def category_price_percentiles(spark: SparkSession, source_dir: str) -> DataFram
     return S.category_price_percentiles(_master(spark, source_dir))
 
 
+def category_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    c = cleaned_tables(spark, source_dir, "shop_orders", "order_items", "products")
+    daily = forecast.daily_lines(c["order_items"], c["shop_orders"], c["products"])
+    return forecast.category_demand_forecast(daily)
+
+
+def order_payment_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    c = cleaned_tables(spark, source_dir, "shop_orders", "order_items", "payments")
+    return S.order_payment_reconciliation(c["shop_orders"], c["order_items"], c["payments"])
+
+
+def review_words_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    c = cleaned_tables(spark, source_dir, "shop_orders", "order_items", "products", "reviews")
+    return S.review_words_by_category(c["reviews"], S.lines_of_clean_orders(c["order_items"], c["shop_orders"]), c["products"])
+
+
 def month_over_month_growth(spark: SparkSession, source_dir: str) -> DataFrame:
     return S.month_over_month_growth(_master(spark, source_dir))
 

@@ -235,3 +235,37 @@ def geolocation_city_mode(raw_geolocation: DataFrame) -> DataFrame:
         .where(F.col("_best").isNotNull())
         .select("geolocation_zip_code_prefix", F.col("_best.city").alias("city"), "readings", "spellings")
     )
+
+
+def order_payment_reconciliation(clean_orders: DataFrame, clean_items: DataFrame, clean_payments: DataFrame) -> DataFrame:
+    """What each order's lines cost against what was paid, for every order that any of the three tables names.
+
+    The tables are stacked and summed by order in one shuffle, so no line or payment is lost or counted
+    twice. A missing side is null and counts as 0 in the difference."""
+    parts = [
+        clean_orders.select("order_id", "order_status"),
+        clean_items.select("order_id", (F.col("price") + F.col("freight_value")).alias("charged")),
+        clean_payments.where(F.col("order_id").isNotNull()).select("order_id", F.col("payment_value").alias("paid")),
+    ]
+    stacked = parts[0].unionByName(parts[1], allowMissingColumns=True).unionByName(parts[2], allowMissingColumns=True)
+    sums = stacked.groupBy("order_id").agg(F.max("order_status").alias("order_status"), F.sum("charged").alias("charged"), F.sum("paid").alias("paid"))
+    difference = F.round(F.coalesce("paid", F.lit(0.0)) - F.coalesce("charged", F.lit(0.0)), 2)
+    outcome = F.when(F.col("difference") > 0, "overpaid").when(F.col("difference") < 0, "underpaid").otherwise("balanced")
+    return sums.withColumn("difference", difference).withColumn("outcome", outcome)
+
+
+def review_words_by_category(clean_reviews: DataFrame, lines: DataFrame, clean_products: DataFrame) -> DataFrame:
+    """Words in review messages of each English category, with the mean score of the reviews that have them.
+
+    A word is a run of letters and combining marks, in lower case. A review belongs to each category among
+    its order's ``lines`` once, and has each of its words once."""
+    category = clean_products.select("product_id", F.col("product_category_name_english").alias("category"))
+    ordered = lines.select("order_id", "product_id").join(category, "product_id", "left").select("order_id", "category").distinct()
+    words = F.array_distinct(F.transform(F.regexp_extract_all("review_comment_message", F.lit(r"\p{L}[\p{L}\p{M}]*"), F.lit(0)), F.lower))
+    written = clean_reviews.where(F.col("review_comment_message").isNotNull()).select("order_id", "review_score", words.alias("words"))
+    # The empty word stands for the review itself, so one aggregate also gives each category's mean.
+    told = written.join(ordered, "order_id").select("category", "review_score", F.explode(F.array_append("words", "")).alias("word"))
+    scores = told.groupBy("category", "word").agg(F.count("*").alias("reviews"), F.avg("review_score").alias("avg_review_score"))
+    means = scores.where("word = ''").select(F.col("category").alias("_category"), F.col("avg_review_score").alias("_mean"))
+    found = scores.where("word <> ''").join(means, F.col("category").eqNullSafe(F.col("_category")))
+    return found.select("category", "word", "reviews", "avg_review_score", (F.col("avg_review_score") - F.col("_mean")).alias("score_gap"))
