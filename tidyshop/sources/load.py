@@ -123,9 +123,9 @@ def read_csv_table(spark: SparkSession, path: str, schema: T.StructType, multi_l
     """Read one CSV data set with a header row: doubled quotes, quoted line breaks.
 
     All fields are read as text, null tokens are nulled, then values are cast to the
-    declared types with ``try_cast``. Positions follow file order: within a file the
-    reader emits rows in order, so a per-file ranking of a monotonically increasing
-    id gives the row position.
+    declared types with ``try_cast``. Positions follow file order: the reader emits the rows
+    of one split of a file in order, so a monotonically increasing id ranks them, and splits
+    are ordered by where they start.
     """
     raw = (
         spark.read.option("header", True).option("multiLine", multi_line)
@@ -133,22 +133,50 @@ def read_csv_table(spark: SparkSession, path: str, schema: T.StructType, multi_l
         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
-    mono = raw.withColumn("_mono", F.monotonically_increasing_id()).withColumn(
-        "_file", F.col("_metadata.file_path")
-    ).withColumn("_fname", F.col("_metadata.file_name"))
-    per_file = mono.groupBy("_file", "_fname").agg(F.count(F.lit(1)).alias("_n"), F.min("_mono").alias("_first"))
-    earlier = Window.orderBy("_fname", "_file").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_file.select(
-        "_file", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset")
-    )
+    split = F.struct("_metadata.file_name", "_metadata.file_path", "_metadata.file_block_start")
+    mono = raw.withColumn("_mono", F.monotonically_increasing_id()).withColumn("_split", split)
+    per_split = mono.groupBy("_split").agg(F.count(F.lit(1)).alias("_n"), F.min("_mono").alias("_first"))
+    earlier = Window.orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_split.select("_split", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
     positioned = (
-        mono.join(F.broadcast(offsets), "_file")
+        mono.join(F.broadcast(offsets), "_split")
         .withColumn(ORDER_COL, F.col("_offset") + F.col("_mono") - F.col("_first"))
-        .drop("_file", "_fname", "_offset", "_mono", "_first")
+        .drop("_split", "_offset", "_mono", "_first")
     )
     return positioned.selectExpr(*_conform(positioned, schema), ORDER_COL)
 
 
+_WHOLE = r"^\s*[+-]?[0-9]+\s*$"
+_DECIMAL = r"(?i)^\s*[+-]?([0-9]+\.?[0-9]*(e[+-]?[0-9]+)?|\.[0-9]+(e[+-]?[0-9]+)?|inf|infinity)\s*$"
+_BOOLEANS = ("true", "True", "TRUE", "false", "False", "FALSE")
+
+
+def column_types(df: DataFrame) -> dict[str, tuple[str, int]]:
+    """The type that all values of each text column fit, and how many values it has.
+
+    The first of ``bigint``, ``double``, ``boolean`` and ``string`` that fits. Whole numbers beyond 64 bits would
+    lose digits as ``double``, so their column stays text; a column without values is ``double``. One
+    aggregate over the table counts the misfits of every column."""
+    columns = [f.name for f in df.schema.fields if f.name != ORDER_COL and isinstance(f.dataType, T.StringType)]
+    counts = []
+    for name in columns:
+        c = F.col(_quote(name))
+        whole = c.rlike(_WHOLE)
+        beyond = whole & c.try_cast("bigint").isNull()
+        counts.append(F.struct(F.count(c), F.count_if(~whole | beyond), F.count_if(~c.rlike(_DECIMAL) | beyond), F.count_if(~c.isin(*_BOOLEANS))))
+    found = df.agg(*counts).first() if columns else ()
+    types = {}
+    for name, (filled, no_long, no_double, no_boolean) in zip(columns, found, strict=True):
+        fits = [t for t, misfits in (("bigint", no_long), ("double", no_double), ("boolean", no_boolean), ("string", 0)) if not misfits]
+        types[name] = (fits[0] if filled else "double", filled)
+    return types
+
+
+def with_types(df: DataFrame, types: Mapping[str, tuple[str, int]]) -> DataFrame:
+    """``df`` with its text columns cast to the types that :func:`column_types` found."""
+    return df.withColumns({n: F.trim(F.col(_quote(n))).cast(t) for n, (t, _) in types.items() if t != "string"})
+
+
 def table_path(source_dir: str, name: str, fmt: str = "parquet") -> str:
     return f"{source_dir.rstrip('/')}/{name}.{fmt}"
 
@@ -162,7 +190,8 @@ def load_tables(
     """Load raw tables from the folder ``source`` (``<source>/<name>.<fmt>``, by default the nine
     known tables) or from one path per table name.
 
-    A table of another name keeps its columns as they are. A table that is absent or unreadable is
+    A table of another name keeps its columns; those of a CSV file get the type that all their values
+    fit. A table that is absent or unreadable is
     reported in the outcomes with ``loaded=False`` and left out of the returned mapping; the others
     still load.
     """
@@ -179,6 +208,7 @@ def load_tables(
                 df = read_parquet_table(spark, path, schema)
             elif fmt == "csv":
                 df = read_csv_table(spark, path, schema)
+                df = df if name in RAW_SCHEMAS else with_types(df, column_types(df))
             else:
                 raise ValueError(f"unsupported format {fmt!r}")
             tables[name] = df
@@ -191,15 +221,31 @@ def load_tables(
 def load_report(spark: SparkSession, tables: dict[str, DataFrame], outcomes: list[LoadOutcome]) -> DataFrame:
     """One row per requested table: rows, own columns and whether it loaded.
 
-    Every table is counted on its own, so one with a corrupt file is reported as not loaded."""
+    Every table is read on its own and to the last value, so one with a damaged file is reported as
+    not loaded."""
     rows = []
     for o in outcomes:
         row = (o.table_name, None, None, False)
         if o.loaded:
             df = tables[o.table_name]
             try:
-                row = (o.table_name, df.count(), len([c for c in df.columns if c != ORDER_COL]), True)
+                # A count alone would not read any values; the hash of each row needs them all.
+                count, _ = df.agg(F.count("*"), F.bit_xor(F.xxhash64("*"))).first()
+                row = (o.table_name, count, len([c for c in df.columns if c != ORDER_COL]), True)
             except Exception:  # the files turn out to be unreadable
                 pass
         rows.append(row)
     return spark.createDataFrame(rows, "table_name string, row_count bigint, column_count bigint, loaded boolean")
+
+
+def load_undeclared_tables(spark: SparkSession, paths: Mapping[str, str], out_dir: str) -> DataFrame:
+    """Read CSV tables without a declared schema, and write each as Parquet to ``<out_dir>/<name>`` with the
+    types its values fit. Returns the type and the number of values of every column."""
+    found = []
+    for name, path in paths.items():
+        text = read_csv_table(spark, path, T.StructType())
+        types = column_types(text)
+        with_types(text, types).drop(ORDER_COL).write.parquet(f"{out_dir}/{name}")
+        rows = spark.read.parquet(f"{out_dir}/{name}").count()
+        found += [(name, column, kind, rows, filled) for column, (kind, filled) in types.items()]
+    return spark.createDataFrame(found, "table_name string, column_name string, data_type string, row_count bigint, filled bigint")
