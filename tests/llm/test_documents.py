@@ -6,6 +6,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -148,7 +149,6 @@ def test_packing_covers_every_token_once(docs):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     plan = packing.PackingPlan(capacity=256, window_tokens=2000)
     pieces = packing.pack_documents(docs, path, plan=plan).collect()
     expected = Counter()
@@ -176,11 +176,10 @@ def test_word_tokenizer_equals_whole_texts():
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     whole = Tokenizer.from_file(path)
-    whole.encode_special_tokens = True
-    texts = ["It's (fine)!! DON'T", "ΣΑΣ İx é ́b ﬁ", "x²y_1 <|endoftext|> \x0b\x85z", "A.B,c--D 12 日本 ß", ""]
+    texts = ["It's (fine)!! DON'T", "ΣΑΣ İx é ́b ﬁ", "x²y_1 <|endoftext|> \x0b\x85z", "A.B,c--D 12 日本 ß", "", " \n", "don<|endoftext|>'t (<|startoftext|>)  <|END|>", None]
     words = packing.WordTokenizer(path, max_words=3)
     for _ in range(2):
-        assert [i.tolist() for i in words.encode(texts)] == [e.ids for e in whole.encode_batch(texts, add_special_tokens=False)]
+        assert [i.tolist() for i in words.encode(pa.array(texts))] == [e.ids for e in whole.encode_batch([t or "" for t in texts], add_special_tokens=False)]
 
 
 def test_shards(spark, docs):

@@ -20,6 +20,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_type
@@ -64,14 +65,16 @@ class WordTokenizer:
     """Token ids of whole texts, from a tokenizer that drops white space and lower-cases.
 
     Such a tokenizer treats the words of a text one by one, so the ids of a word are
-    computed once and kept. A word of Latin letters between punctuation is split further,
+    computed once and kept; Arrow splits the texts and finds their distinct words. A special token that a
+    text spells out has its one id, as the tokenizer gives it. A word of Latin letters between punctuation is split further,
     since letters and punctuation never share a token. ``max_words`` bounds the memory;
     beyond it the kept words are forgotten and computed again.
     """
 
     def __init__(self, path: str, max_words: int = 800_000):
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special = re.compile("|".join(map(re.escape, special)) or "(?!)")
         self.max_words = max_words
         self.parts: dict[str, bytes] = {}
         self.numbers = _WordNumbers(self._word)
@@ -91,7 +94,7 @@ class WordTokenizer:
 
     def _word(self, word: str) -> array | list[int]:
         plain = _PLAIN_WORD.fullmatch(word)
-        if not plain:
+        if not plain or self.special.search(word):
             return self._encode(word)
         before, core, after = plain.groups()
         ids = self._part(core.lower())
@@ -99,28 +102,19 @@ class WordTokenizer:
             ids = self._part(before) + ids
         return ids + self._part(after) if after else ids
 
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """The ids of each text."""
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
+        """The ids of each text; a null text has none."""
         if len(self.numbers) >= self.max_words:
             self.numbers = _WordNumbers(self._word)
-        number = self.numbers.__getitem__
-        places = []
-        for text in texts:
-            words = _blanks(text).split(" ")
-            places.append(np.fromiter(map(number, words), np.int64, len(words)))
+        words = pc.ascii_split_whitespace(pc.fill_null(texts.cast(pa.large_string()), ""))
+        known = words.flatten().dictionary_encode()
+        numbers = np.fromiter(map(self.numbers.__getitem__, known.dictionary.to_pylist()), np.int64, len(known.dictionary))
         flat, ends = np.array(self.numbers.ids, np.uint32), np.array(self.numbers.ends)
-        result = []
-        for at in places:
-            start = ends[at - 1]
-            size = ends[at] - start
-            before = np.cumsum(size) - size
-            result.append(flat[np.repeat(start - before, size) + np.arange(int(size.sum()))])
-        return result
-
-
-def _blanks(text: str) -> str:
-    """Line ends and tabs as blanks; other white space stays inside its word."""
-    return text.replace("\n", " ").replace("\t", " ").replace("\r", " ")
+        at = numbers[known.indices.to_numpy()]
+        start, size = ends[at - 1], ends[at] - ends[at - 1]
+        after = np.append(0, np.cumsum(size))
+        ids = flat[np.repeat(start - after[:-1], size) + np.arange(after[-1])]
+        return np.split(ids, after[np.cumsum(pc.list_value_length(words).to_numpy())])[:-1]
 
 
 @lru_cache(maxsize=2)
@@ -217,9 +211,8 @@ def _packer(path: str, plan: PackingPlan, schema: pa.Schema):
         number = TaskContext.get().partitionId() << 40
         pieces, size = [], 0
         end = np.array([plan.end_token], np.uint32)
-        for part in slices(batches, "text", 2 << 20):
-            texts = [t or "" for t in part.column("text").to_pylist()]
-            for key, ids in zip(part.column("key").to_pylist(), tokenizer.encode(texts), strict=True):
+        for part in slices(batches, "text", 4 << 20):
+            for key, ids in zip(part.column("key").to_pylist(), tokenizer.encode(part.column("text")), strict=True):
                 pieces.append(Piece(key, 0, np.concatenate([ids, end]), len(ids) + 1))
                 size += len(ids) + 1
             if size >= plan.window_tokens:
