@@ -1,6 +1,7 @@
 """Page, archive and vector operators on small tables built here; the pages are made up for the tests."""
 
 import gzip
+import time
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -42,6 +43,30 @@ def test_host_template_is_removed(spark):
     assert wrappers.extract_text(pages.limit(0)).count() == 0
 
 
+def test_deep_and_broken_pages_take_linear_time(spark):
+    pages = {
+        "<div>" * 100_000 + "deep" + "</div>" * 100_000 + "after": "deep\nafter",
+        "<div class=ad>a" * 70_000: "\n".join("a" * 35_000),
+        "<p>text" + "<div " * 200_000: "text",
+        "<a " + "b" * 1_000_000 + ">link": "link",
+        "<i>" * 100_000 + "</b></p>" * 100_000 + "end": "end",
+    }
+    table = spark.createDataFrame([(i, "http://deep.example/", p) for i, p in enumerate(pages)], "page_id int, url string, html string")
+    start = time.monotonic()
+    found = {r.page_id: r.text for r in wrappers.extract_text(table).collect()}
+    assert list(pages.values()) == [found[i] for i in range(len(pages))]
+    assert time.monotonic() - start < 120
+
+
+def test_classes_of_the_body_and_headings_of_articles(spark):
+    form = "<body class='page-{0}'><div class=top>Welcome to our site</div><article><h1>Cake {0}</h1><h2>Ingredients</h2><p>{0} eggs</article>"
+    plain = form.replace("article>", "section>")
+    rows = [(i, "http://cakes.example/", form.format(i)) for i in range(5)] + [(9 + i, "http://plain.example/", plain.format(i)) for i in range(5)]
+    texts = {r.page_id: r.text for r in wrappers.extract_text(spark.createDataFrame(rows, "page_id int, url string, html string")).collect()}
+    assert texts[3] == "Cake 3\nIngredients\n3 eggs"
+    assert "Welcome" not in texts[12]
+
+
 def test_copies_of_a_page_are_no_template(spark):
     rows = [(i, "http://a.example/1", "<body><p>Welcome<div><h2>Told once</h2><blockquote>Only here</blockquote></div>") for i in range(4)]
     rows += [(4 + i, f"http://a.example/{i}", f"<body><p>Welcome<div><h2>Title {i}</h2></div>") for i in range(4)]

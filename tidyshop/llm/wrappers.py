@@ -39,7 +39,7 @@ _MARKUP = re.compile(
     r"|<[!?][^>]*>",
     re.IGNORECASE | re.DOTALL,
 )
-_ATTRIBUTE = re.compile(r"([a-z-]+)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
+_ATTRIBUTE = re.compile(r"(?<![a-z-])([a-z-]+)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 _VOID = set("area base br col embed hr img input link meta source track wbr".split())
 _INLINE = set("a abbr b bdi bdo br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 _CLOSED_BY_SAME = set("li dt dd tr td th option".split())
@@ -52,19 +52,31 @@ _NO_CONTENT_WORDS = set(
     "toolbar skip".split()
 )
 _SPACE = re.compile(r"\s+")
+_HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
+#: Elements nested deeper than this share the node of the last level, in templates only.
+_LEVELS = 64
+
+
+@dataclass
+class Doubt:
+    """An element whose class or id speaks against content, inside other such elements."""
+
+    number: int
+    around: Doubt | None
+    cleared: bool = False
 
 
 @dataclass
 class Block:
     """A run of text in one block element; ``path`` names the elements around it.
 
-    ``doubts`` numbers those of them whose class or id speaks against content.
+    ``doubt`` is the innermost of them whose class or id speaks against content.
     """
 
     path: tuple[str, ...]
     text: str
     in_article: bool
-    doubts: tuple[int, ...] = ()
+    doubt: Doubt | None = None
 
 
 def _purpose(tag: str, attributes: str, in_article: bool) -> tuple[str, bool, bool]:
@@ -79,7 +91,8 @@ def _purpose(tag: str, attributes: str, in_article: bool) -> tuple[str, bool, bo
     if tag not in ("html", "body"):
         fine = fine and found.get("role", "").lower() not in _NO_CONTENT_ROLES
         doubtful = bool(words & _NO_CONTENT_WORDS) or ("header" in words and not in_article)
-    return f"{tag}.{found['class'].lower()}" if found.get("class") else tag, fine, doubtful
+    # Many systems give the body of every page classes of its own.
+    return f"{tag}.{found['class'].lower()}" if found.get("class") and tag != "body" else tag, fine, doubtful
 
 
 def page_blocks(page: str) -> list[Block]:
@@ -90,33 +103,42 @@ def page_blocks(page: str) -> list[Block]:
     """
     blocks: list[Block] = []
     stack: list[tuple[str, str]] = []
+    names: list[str] = []
+    open_tags: Counter[str] = Counter()
     texts: list[str] = []
     skipped_from, article_from = None, None
-    doubts: dict[int, int] = {}
-    cleared: set[int] = set()
+    doubts: list[tuple[int, Doubt]] = []
     opened, main_seen, article_seen = 0, False, False
 
     def close_block() -> None:
         text = _SPACE.sub(" ", html.unescape("".join(texts))).strip()
         texts.clear()
         if text:
-            path = tuple(name for tag, name in stack if tag not in _INLINE)
-            blocks.append(Block(path, text, article_from is not None, tuple(doubts.values())))
+            blocks.append(Block(tuple(names[:_LEVELS]), text, article_from is not None, doubts[-1][1] if doubts else None))
 
     def pop_to(depth: int) -> None:
         nonlocal skipped_from, article_from
-        if skipped_from is None and any(tag not in _INLINE for tag, _ in stack[depth:]):
+        closed = [tag for tag, _ in stack[depth:]]
+        outer = sum(tag not in _INLINE for tag in closed)
+        if skipped_from is None and outer:
             close_block()
         del stack[depth:]
-        for place in [d for d in doubts if d >= depth]:
-            del doubts[place]
+        del names[len(names) - outer :]
+        open_tags.subtract(closed)
+        while doubts and doubts[-1][0] >= depth:
+            doubts.pop()
         if skipped_from is not None and depth <= skipped_from:
             skipped_from = None
         if article_from is not None and depth <= article_from:
             article_from = None
 
+    def clear_doubts() -> None:
+        for _, doubt in doubts:
+            doubt.cleared = True
+
     at = 0
-    for markup in _MARKUP.finditer(page):
+    # The added mark ends a tag that the page leaves open at its end.
+    for markup in _MARKUP.finditer(page + ">"):
         if skipped_from is None and markup.start() > at:
             texts.append(page[at : markup.start()])
         at = markup.end()
@@ -124,9 +146,8 @@ def page_blocks(page: str) -> list[Block]:
         if not tag:
             continue
         if markup[2] or markup[5]:
-            depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == tag), None)
-            if depth is not None:
-                pop_to(depth)
+            if open_tags[tag] > 0:
+                pop_to(next(i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == tag))
             continue
         if tag in _VOID:
             if skipped_from is None:
@@ -147,29 +168,46 @@ def page_blocks(page: str) -> list[Block]:
             skipped_from = len(stack)
         if doubtful and skipped_from is None:
             opened += 1
-            doubts[len(stack)] = opened
+            doubts.append((len(stack), Doubt(opened, doubts[-1][1] if doubts else None)))
         if tag in ("article", "main") and skipped_from is None:
             if tag == "main" and not main_seen:
-                cleared, main_seen, article_seen = set(doubts.values()), True, False
-            elif tag == "article" and not article_seen and (not main_seen or any(t == "main" for t, _ in stack)):
-                cleared, article_seen = cleared | set(doubts.values()), True
-            if article_from is None and cleared.issuperset(doubts.values()):
+                main_seen, article_seen = True, False
+                clear_doubts()
+            elif tag == "article" and not article_seen and (not main_seen or open_tags["main"] > 0):
+                article_seen = True
+                clear_doubts()
+            # Doubts are cleared together with all around them, so the innermost tells for all.
+            if article_from is None and (not doubts or doubts[-1][1].cleared):
                 article_from = len(stack)
         stack.append((tag, name))
+        open_tags[tag] += 1
+        if tag not in _INLINE:
+            names.append(name)
     if skipped_from is None:
         texts.append(page[at:])
         close_block()
     for block in blocks:
-        block.doubts = tuple(d for d in block.doubts if d not in cleared)
-    return [b for b in blocks if b.in_article] if any(b.in_article and not b.doubts for b in blocks) else blocks
+        block.doubt = block.doubt if block.doubt and not block.doubt.cleared else None
+    return [b for b in blocks if b.in_article] if any(b.in_article and not b.doubt for b in blocks) else blocks
 
 
 def without_doubtful(blocks: list[Block]) -> list[Block]:
     """The blocks outside doubtful elements, and those in doubtful elements that hold most of the text."""
-    held = Counter()
+    held: Counter[int] = Counter()
+    found: dict[int, Doubt] = {}
     for block in blocks:
-        held.update(dict.fromkeys((0, *block.doubts), len(block.text)))
-    return [b for b in blocks if all(2 * held[d] > held[0] for d in b.doubts)]
+        doubt = block.doubt
+        if doubt:
+            held[doubt.number] += len(block.text)
+        while doubt and doubt.number not in found:
+            found[doubt.number] = doubt
+            doubt = doubt.around
+    for number in sorted(found, reverse=True):
+        if found[number].around:
+            held[found[number].around.number] += held[number]
+    total = sum(len(b.text) for b in blocks)
+    # What surrounds an element holds at least as much text, so the innermost one decides.
+    return [b for b in blocks if not b.doubt or 2 * held[b.doubt.number] > total]
 
 
 @dataclass
@@ -310,10 +348,11 @@ def host_templates(pages: DataFrame, url: str = "url", html: str = "html") -> Da
 
 
 def main_text(page: str, constants: Iterable[str]) -> str:
-    """The content blocks of a page, one per line."""
+    """The content blocks of a page, one per line. Headings in an article stay even if all articles have them."""
     blocks, constants = page_blocks(page), set(constants)
     if constants:
-        blocks = [b for b in blocks if f"{''.join(f'/{p}' for p in b.path)}:{text_hash(b.text)}" not in constants]
+        heading = lambda b: b.in_article and b.path and b.path[-1].split(".")[0] in _HEADINGS
+        blocks = [b for b in blocks if heading(b) or f"{''.join(f'/{p}' for p in b.path)}:{text_hash(b.text)}" not in constants]
     return "\n".join(b.text for b in without_doubtful(blocks))
 
 
