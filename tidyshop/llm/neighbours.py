@@ -42,8 +42,8 @@ class SearchPlan:
 
     degree: int = 24
     beam: int = 384
-    width: int = 128
-    change: float = 0.02
+    width: int = 384
+    change: float = 0.15
     landmarks: int = 2048
     cells: int = 8
 
