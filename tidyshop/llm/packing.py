@@ -71,7 +71,7 @@ class WordTokenizer:
     beyond it the kept words are forgotten and computed again.
     """
 
-    def __init__(self, path: str, max_words: int = 800_000):
+    def __init__(self, path: str, max_words: int = 650_000):
         self.tokenizer = Tokenizer.from_file(path)
         special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.special = re.compile("|".join(map(re.escape, special)) or "(?!)")
@@ -211,7 +211,7 @@ def _packer(path: str, plan: PackingPlan, schema: pa.Schema):
         number = TaskContext.get().partitionId() << 40
         pieces, size = [], 0
         end = np.array([plan.end_token], np.uint32)
-        for part in slices(batches, "text", 4 << 20):
+        for part in slices(batches, "text", 2 << 20):
             for key, ids in zip(part.column("key").to_pylist(), tokenizer.encode(part.column("text")), strict=True):
                 pieces.append(Piece(key, 0, np.concatenate([ids, end]), len(ids) + 1))
                 size += len(ids) + 1
