@@ -30,7 +30,7 @@ from tidyshop.llm.common import stored
 
 _GRAM = 32
 _STEPS = [np.uint64(xxhash.xxh64_intdigest(b"step %d" % i) | 1) for i in range(5)]
-_INDEX_BYTES = 1 << 20
+_INDEX_BYTES = 1 << 16
 _MAX_GROUP_BYTES = 16 << 20
 _SEGMENT = "id bigint, hash int, name bigint, segment bigint, start int, size int, again boolean"
 
@@ -101,68 +101,84 @@ def _segment_batch(batch: pa.RecordBatch, parts: list[tuple], digests: list[int]
     return pa.RecordBatch.from_arrays(columns, [c.split()[0] for c in _SEGMENT.split(", ")])
 
 
-def suffix_order(text: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
-    """All suffixes in sorted order, and their ranks by the first 4, 8, 16, ... symbols.
+def suffix_order(text: np.ndarray, length: int) -> tuple[np.ndarray, list[tuple[int, np.ndarray]]]:
+    """Suffixes sorted by ``length`` symbols or more, and their ranks by ever longer prefixes.
 
-    The first sort packs four symbols into one number; each round doubles the sorted length and
-    touches only suffixes that are still equal to a neighbour.
+    The first sort packs as many symbols as fit into one number. Each round then joins the ranks of
+    three neighbouring prefixes (two in a very long text) and touches only suffixes that are still
+    equal to another. Suffixes that stay equal to the end keep one rank, in any order.
     """
     n = len(text)
-    padded = np.concatenate([text, np.zeros(4, text.dtype)]).astype(np.int64)
-    key = ((padded[:n] * 512 + padded[1 : n + 1]) * 512 + padded[2 : n + 2]) * 512 + padded[3 : n + 3]
-    order = np.argsort(key, kind="stable")
-    ordered = key[order]
-    place = np.arange(n)
-    fresh = np.append(True, ordered[1:] != ordered[:-1])
-    rank = np.empty(n, np.int64)
-    rank[order] = np.maximum.accumulate(np.where(fresh, place, 0))
-    levels = [rank.copy()]
+    used = np.bincount(text) > 0
+    base = int(used.sum()) + 1
+    width = max(w for w in range(1, 64) if base**w < 1 << 63)
+    padded = np.append(np.cumsum(used)[text], np.zeros(width, np.int64))
+    key = padded[:n].copy()
+    for i in range(1, width):
+        key *= base
+        key += padded[i : n + i]
+    parts = 3 if (n + 1) ** 3 < 1 << 63 else 2
+    order = np.argsort(key)
+    fresh = _changes(key[order])
+    rank = np.zeros(n + 1, np.int64)
+    rank[order] = np.maximum.accumulate(np.where(fresh, np.arange(1, n + 1), 0))
+    levels = [(width, rank.astype(np.int32))]
     active = order[~fresh | ~np.append(fresh[1:], True)]
-    width = 4
-    while len(active):
-        ahead = active + width
-        key = rank[active] * (n + 1) + np.where(ahead < n, rank[np.minimum(ahead, n - 1)] + 1, 0)
-        by = np.argsort(key, kind="stable")
-        active, key = active[by], key[by]
-        index, first = np.arange(len(active)), rank[active]
-        group = np.append(True, first[1:] != first[:-1])
-        position = first + index - np.maximum.accumulate(np.where(group, index, 0))
-        fresh = np.append(True, key[1:] != key[:-1])
-        order[position] = active
+    while width < length and len(active):
+        first = key = rank[active]
+        for part in range(1, parts):
+            key = key * (n + 1) + rank[np.minimum(active + part * width, n)]
+        by = np.argsort(key)
+        active, first, fresh = active[by], first[by], _changes(key[by])
+        index = np.arange(len(active))
+        position = first + index - np.maximum.accumulate(np.where(_changes(first), index, 0))
+        order[position - 1] = active
         rank[active] = position[np.maximum.accumulate(np.where(fresh, index, 0))]
-        levels.append(rank.copy())
         active = active[~fresh | ~np.append(fresh[1:], True)]
-        width *= 2
+        width *= parts
+        levels.append((width, rank.astype(np.int32)))
     return order, levels
 
 
-def matching_statistics(text: np.ndarray) -> np.ndarray:
+def _changes(values: np.ndarray) -> np.ndarray:
+    """Where a value differs from the one before it; the first does."""
+    return np.append(True, values[1:] != values[:-1])
+
+
+def matching_statistics(text: np.ndarray, length: int) -> np.ndarray:
     """For each position, the longest match that starts there and also elsewhere.
 
+    Only whether it reaches ``length`` is exact: shorter matches may be given as still shorter, and
+    longer ones as any number from ``length`` on.
+
     The matches of a suffix with its neighbours in sorted order are measured at the ends of the
     runs of the Burrows-Wheeler transform only. Inside a run both neighbours extend to the left by
-    the same symbol, so the match of the next position is one shorter.
+    the same symbol, so the match of the next position is one shorter. Suffixes that the sort left
+    equal are in no such order, so they are measured as well.
     """
     n = len(text)
-    order, levels = suffix_order(text)
+    order, levels = suffix_order(text, length)
     transform = text[order - 1]
-    edges = np.flatnonzero(transform[1:] != transform[:-1])
-    edges = np.union1d(edges, np.flatnonzero((order[1:] == 0) | (order[:-1] == 0)))
+    ranks = levels[-1][1][order]
+    sampled = (transform[1:] != transform[:-1]) | (order[1:] == 0) | (order[:-1] == 0) | (ranks[1:] == ranks[:-1])
+    for width, level in levels:
+        if width <= length:
+            ranks = level[order]
+            sampled &= ranks[1:] == ranks[:-1]
+    edges = np.flatnonzero(sampled)
     above, below = order[edges], order[edges + 1]
     common = np.zeros(len(edges), np.int64)
-    for level in range(len(levels) - 1, -1, -1):
-        a, b, ranks = above + common, below + common, levels[level]
-        equal = (a < n) & (b < n) & (ranks[np.minimum(a, n - 1)] == ranks[np.minimum(b, n - 1)])
-        common += equal * (4 << level)
-    for _ in range(3):
-        a, b = above + common, below + common
-        common += (a < n) & (b < n) & (text[np.minimum(a, n - 1)] == text[np.minimum(b, n - 1)])
-    longest = np.zeros(n, np.int64)
-    for side in (above, below):
-        reach = np.zeros(n, np.int64)
-        reach[side] = side + common
-        longest = np.maximum(longest, np.maximum.accumulate(reach) - np.arange(n))
-    return longest
+    for width, level in [(w, k) for w, k in reversed(levels) for _ in range(2)]:
+        a, b = np.minimum(above + common, n), np.minimum(below + common, n)
+        common += (level[a] == level[b]) * width
+    symbols = np.append(text, -1)
+    for _ in range(levels[0][0] - 1):
+        a, b = np.minimum(above + common, n), np.minimum(below + common, n)
+        common += symbols[a] == symbols[b]
+    reach = np.zeros(n, np.int64)
+    np.maximum.at(reach, above, above + common)
+    np.maximum.at(reach, below, below + common)
+    return np.maximum.accumulate(reach) - np.arange(n)
 
 
 def repeated_starts(segments: list[bytes], length: int) -> list[np.ndarray]:
@@ -170,7 +186,7 @@ def repeated_starts(segments: list[bytes], length: int) -> list[np.ndarray]:
     ends = np.cumsum([len(s) + 1 for s in segments])
     text = np.frombuffer(b"\0".join(segments) + b"\0", np.uint8).astype(np.int64) + 1
     text[ends - 1] = 0
-    longest = matching_statistics(text)
+    longest = matching_statistics(text, length)
     inside = np.repeat(ends, np.diff(ends, prepend=0)) - 1 - np.arange(len(text))
     starts = np.flatnonzero(np.minimum(longest, inside) >= length)
     bounds = np.searchsorted(starts, np.append(0, ends))
