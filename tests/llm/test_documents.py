@@ -79,6 +79,13 @@ def test_near_duplicates_match_brute_force(docs):
     assert sorted(r.doc_id for r in simhash.keep_one_of_each(docs).where("text IS NOT NULL AND doc_id < 3").collect()) == [0]
 
 
+def test_different_texts_with_one_id_all_stay(spark):
+    rows = [(None, sentence(1)), (None, sentence(2)), (5, sentence(3)), (5, sentence(4)), (5, sentence(4)), (6, sentence(1))]
+    kept = simhash.keep_one_of_each(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted(r.text for r in kept) == sorted(sentence(i) for i in range(1, 5))
+    assert sorted(str(r.doc_id) for r in kept) == ["5", "5", "6", "None"]
+
+
 def test_bucket_search_finds_chains():
     prints = np.array([0, 0b111, 0b111111, 1 << 63, (1 << 63) | 0b11111111], np.uint64)
     groups = {frozenset(p) for p in simhash.bucket_links(prints, 3)}
@@ -101,6 +108,17 @@ def test_removed_bytes_match_brute_force(docs):
     assert sorted(found) == sorted(expected)
 
 
+def test_repeated_starts_match_brute_force():
+    draw = random.Random(5)
+    for length in [1, 3, 7, 12, 33, 40] * 30:
+        letters = draw.choice([b"a", b"ab", b"abc", bytes(range(1, 256))])
+        base = bytes(draw.choices(letters, k=draw.randint(1, 150)))
+        segments = [base[draw.randint(0, len(base)) :] + base[: draw.randint(0, len(base))] for _ in range(draw.randint(1, 6))]
+        counts = Counter(s[i : i + length] for s in segments for i in range(len(s) - length + 1))
+        wanted = [[i for i in range(len(s) - length + 1) if counts[s[i : i + length]] > 1] for s in segments]
+        assert [found.tolist() for found in repeats.repeated_starts(segments, length)] == wanted
+
+
 def test_windows_of_large_names_are_counted_exactly(monkeypatch):
     import pyarrow as pa
 
@@ -224,6 +242,15 @@ def test_a_rare_source_does_not_shrink_the_mix(spark):
     assert mixed.probability.max() <= 1
 
 
+def test_mix_follows_given_shares(spark):
+    rows = spark.range(4000).selectExpr("id AS doc_id", "repeat('word ', 20) AS text", "if(id % 10 = 0, 'rare', 'common') AS source", "'en' AS lang", "1 AS cell_rate", "2 AS cell_0")
+    wanted = spark.createDataFrame([("rare", 0.3), ("common", 0.7)], "value string, share double")
+    mixed = mixing.mix(rows, share=0.2, targets={"source": wanted})
+    assert mixed.columns[: len(rows.columns)] == rows.columns
+    counts = {r.source: r["count"] for r in mixed.where("sampled").groupBy("source").count().collect()}
+    assert abs(counts["rare"] - 240) < 50 and abs(counts["common"] - 560) < 80
+
+
 def test_empty_table(docs):
     none = docs.limit(0)
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")

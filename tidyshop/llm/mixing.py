@@ -91,15 +91,21 @@ def rake(cells: DataFrame, targets: Mapping[str, DataFrame], kept: float, tolera
     return state.drop(*names)
 
 
-def sampling_rates(docs: DataFrame, columns: list[str], tokens: str, power: float = 0.75, share: float = KEPT_SHARE) -> DataFrame:
+def sampling_rates(
+    docs: DataFrame, columns: list[str], tokens: str, power: float = 0.75, share: float = KEPT_SHARE, targets: Mapping[str, DataFrame] | None = None
+) -> DataFrame:
     """``columns`` and ``probability`` for each combination of their values in ``docs``.
 
+    ``targets`` gives the wanted shares (``value``, ``share``) of some columns; the others get
+    their present shares raised to ``power``.
     The documents drawn hold about ``share`` of all tokens, however small the smallest cell is.
     Cells without tokens have probability 0.
     """
     cells = stored(docs.groupBy(*columns).agg(F.sum(tokens).alias("tokens")))
     kept = share * (cells.agg(F.sum("tokens")).first()[0] or 0.0)
-    fitted = rake(cells, {c: tempered_shares(cells, c, power, kept) for c in columns}, kept)
+    given = targets or {}
+    wanted = {c: given[c] if c in given else tempered_shares(cells, c, power, kept) for c in columns}
+    fitted = rake(cells, wanted, kept)
     factor = fill_factor(fitted, "fitted", "tokens", kept)
     rate = F.when(F.col("tokens") > 0, F.least(F.lit(factor) * F.col("fitted") / F.col("tokens"), F.lit(1.0))).otherwise(0.0)
     return fitted.select(*columns, rate.alias("probability"))
@@ -110,18 +116,30 @@ def draw(key: Column) -> Column:
     return F.shiftrightunsigned(F.xxhash64(key, F.lit("draw")), 11) / F.lit(float(1 << 53))
 
 
-def mix(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source", language: str = "lang", power: float = 0.75, share: float = KEPT_SHARE) -> DataFrame:
+def mix(
+    docs: DataFrame,
+    key: str = "doc_id",
+    text: str = "text",
+    source: str = "source",
+    language: str = "lang",
+    power: float = 0.75,
+    share: float = KEPT_SHARE,
+    targets: Mapping[str, DataFrame] | None = None,
+) -> DataFrame:
     """``docs`` with columns ``topic``, ``tokens``, ``probability`` and ``sampled``.
 
-    The sampled rows hold about ``share`` of all tokens. Names that are taken get underscores. Nulls in source, language or topic are a group of their
-    own. Rows are drawn by their key, so rows with equal keys in one cell are drawn together.
+    The sampled rows hold about ``share`` of all tokens. ``targets`` maps ``source`` and ``language``
+    to tables (``value``, ``share``) of wanted shares; without one, small groups get somewhat more than
+    they have. Names that are taken get underscores. Nulls in source, language or topic are a group of
+    their own. Rows are drawn by their key, so rows with equal keys in one cell are drawn together.
     """
     topic, tokens, probability, sampled = (free_name(docs, n) for n in ("topic", "tokens", "probability", "sampled"))
     marked = docs.withColumns({topic: vocabulary_topic(docs[text]), tokens: estimated_tokens(docs[text])})
     columns = [source, language, topic]
-    rates = sampling_rates(marked, columns, tokens, power, share).select(*[F.col(c).alias(f"cell_{i}") for i, c in enumerate(columns)], F.col("probability").alias("cell_rate"))
-    same = [marked[c].eqNullSafe(F.col(f"cell_{i}")) for i, c in enumerate(columns)]
-    joined = marked.join(rates, same[0] & same[1] & same[2]).withColumn(probability, F.col("cell_rate"))
+    names = [free_name(marked, f"cell_{i}") for i in range(len(columns))]
+    rates = sampling_rates(marked, columns, tokens, power, share, targets).toDF(*names, probability)
+    same = [marked[c].eqNullSafe(F.col(n)) for c, n in zip(columns, names, strict=True)]
+    joined = marked.join(rates, same[0] & same[1] & same[2])
     return joined.withColumn(sampled, draw(docs[key]) < F.col(probability)).select(*docs.columns, topic, tokens, probability, sampled)
 
 

@@ -163,9 +163,11 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", shin
 def keep_one_of_each(df: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = 3, distance: int = 3) -> DataFrame:
     """The rows of ``df`` without near duplicates: of each group the row with the smallest key.
 
-    Rows that repeat that key are duplicates too, so one of them is kept.
+    A row is known by its key and a hash of its text, so different texts with a null or repeated key
+    are judged apart. Rows without a key stay only if no row of their group has one.
     """
-    kept = near_duplicates(df, key, text, shingle, distance).where(F.col(key).eqNullSafe(F.col("component")))
-    name = free_name(df, "kept_key")
-    keys = kept.select(F.col(key).alias(name)).distinct()
-    return df.join(keys, df[key].eqNullSafe(F.col(name)), "left_semi").dropDuplicates([key])
+    name = free_name(df, "identity")
+    marked = df.withColumn(name, F.struct(df[key].isNull().alias("unnamed"), df[key].alias("key"), F.xxhash64(df[text]).alias("hash")))
+    groups = near_duplicates(marked, name, text, shingle, distance)
+    kept = groups.where(F.col(name) == F.col("component")).select(F.col(name).alias(f"{name}_kept")).distinct()
+    return marked.join(kept, F.col(name) == F.col(f"{name}_kept"), "left_semi").dropDuplicates([name]).drop(name)

@@ -69,7 +69,7 @@ def write_archives(resolved: DataFrame, path: str) -> None:
         F.when(revisit, "revisit").otherwise("response"),
         F.lit(_BREAK),
         _header("WARC-Record-ID", urn(F.coalesce(F.col("id").cast("string"), F.lit("")))),
-        _header("WARC-Date", F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
+        _header("WARC-Date", F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
         _header("WARC-Target-URI", F.regexp_replace("url", r"[\r\n]", "")),
         _header("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.col("digest"))),
         _header("WARC-Refers-To", urn(F.col("refers_to"))),
