@@ -13,6 +13,8 @@ of the session time zone.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -34,3 +36,15 @@ def parse_timestamp(col: Column | str) -> Column:
     s = c.cast("string")
     ok = s.rlike(ISO_TIMESTAMP_PATTERN) & ~s.isin(*DATE_SENTINELS)
     return F.when(ok, s.try_cast("timestamp_ntz"))
+
+
+def parse_in_layout(col: Column, layout: str) -> Column:
+    """Parse text that as a whole has ``layout``, made of ``yyyy MM dd HH mm ss`` and other signs.
+
+    Every part has all its digits. Parts of the time that the layout lacks are 0; impossible dates
+    and other texts become null.
+    """
+    pattern = re.sub(r"yyyy|MM|dd|HH|mm|ss|.", lambda m: rf"[0-9]{{{len(m[0])}}}" if len(m[0]) > 1 else rf"\Q{m[0]}\E", layout)
+    part = lambda name: F.substring(col, layout.index(name) + 1, len(name)) if name in layout else F.lit("00")
+    iso = F.concat(part("yyyy"), F.lit("-"), part("MM"), F.lit("-"), part("dd"), F.lit(" "), part("HH"), F.lit(":"), part("mm"), F.lit(":"), part("ss"))
+    return F.when(col.rlike(rf"\A{pattern}\z"), iso.try_cast("timestamp_ntz"))

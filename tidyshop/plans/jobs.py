@@ -19,6 +19,7 @@ from tidyshop.plans import forecast, labels
 from tidyshop.plans import master as M
 from tidyshop.plans import operations as O
 from tidyshop.plans import persons as P
+from tidyshop.plans import recovery
 from tidyshop.plans import rollups as R
 from tidyshop.plans import sales as S
 from tidyshop.sources.load import load_report, load_tables
@@ -357,6 +358,18 @@ def date_parse_failures(spark: SparkSession, source_dir: str) -> DataFrame:
     return A.date_parse_failures(_load(spark, source_dir, "shop_orders", "order_items", "reviews"))
 
 
+def recover_misformatted_dates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Writes the tables with recovered dates below the session's checkpoint folder and
+    returns the list of recovered values."""
+    from tidyshop.session import work_dir
+
+    raw = _load(spark, source_dir, "shop_orders", "order_items", "reviews")
+    out = work_dir(spark, "recovered_dates", fresh=True)
+    for name, table in recovery.with_recovered_dates(raw).items():
+        _out(table).write.mode("overwrite").parquet(f"{out}/{name}.parquet")
+    return recovery.recovered_dates(raw)
+
+
 def text_repair_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     return A.text_repair_changes(_load(spark, source_dir, "customers", "sellers", "reviews", "geolocation"))
 
