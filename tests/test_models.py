@@ -121,6 +121,35 @@ def test_recommendations_match_brute_force(spark):
         assert abs(got[k] - v) < 1e-9
 
 
+def test_recommendations_of_popular_products_match_plain_scoring(spark):
+    """Long lists of partners are read only as far as they matter, and no score or rank changes."""
+    rng = random.Random(11)
+    # Made-up persons and orders; low product numbers are in many baskets.
+    orders = [(f"o{i}", f"u{i * 3 // 4}", {f"p{int(40 * rng.random() ** 2):02d}" for _ in range(rng.randint(1, 5))}) for i in range(500)]
+    scores = {o: float(rng.randint(1, 5)) for o, _, _ in orders}
+    lines = spark.createDataFrame([(o, p) for o, _, ps in orders for p in ps], "order_id string, product_id string")
+    person = spark.createDataFrame([(o, u) for o, u, _ in orders], "order_id string, customer_unique_id string")
+    reviews = spark.createDataFrame(list(scores.items()), "order_id string, review_score double")
+    together, given, owned = defaultdict(int), defaultdict(list), defaultdict(set)
+    for o, u, ps in orders:
+        owned[u] |= ps
+        for a in ps:
+            given[a].append(scores[o])
+            for b in ps - {a}:
+                together[a, b] += 1
+    want = {}
+    for u, ps in owned.items():
+        weights = {c: sum(math.log1p(together[p, c]) for p in sorted(ps) if together[p, c] >= 2) for c in given.keys() - ps}
+        found = sorted((-round(w * sum(given[c]) / len(given[c]) / 5.0, 9), c) for c, w in weights.items() if w)
+        want |= {(u, rank): (c, -s) for rank, (s, c) in enumerate(found[:3], 1)}
+    for short in (0, 4, 50):
+        got = {(r[0], r[1]): (r[2], r[3]) for r in recommendations(lines, person, reviews, k=3, short=short).collect()}
+        assert got.keys() == want.keys()
+        assert all(abs(got[key][1] - want[key][1]) < 1e-6 for key in want)
+        assert sum(got[key][0] != want[key][0] for key in want) == 0
+
+
+
 def test_model_jobs_run(spark, data_root):
     src = os.path.join(data_root, "sf0.001")
     recommended = MJ.product_recommendations(spark, src)
