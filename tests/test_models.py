@@ -149,7 +149,6 @@ def test_recommendations_of_popular_products_match_plain_scoring(spark):
         assert sum(got[key][0] != want[key][0] for key in want) == 0
 
 
-
 def test_model_jobs_run(spark, data_root):
     src = os.path.join(data_root, "sf0.001")
     recommended = MJ.product_recommendations(spark, src)
@@ -183,3 +182,22 @@ def test_churn_expression_scores_equal_model_transform(spark):
         vector_to_array("probability")[1].alias("a"), (F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))).alias("b")
     ).collect()
     assert all(abs(r["a"] - r["b"]) < 1e-9 for r in got)
+
+
+def test_churn_scores_read_each_order_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    # Made-up orders of 60 persons over two years.
+    made = spark.range(300).selectExpr(
+        "concat('o', id) AS order_id", "concat('u', id % 60) AS customer_unique_id",
+        "timestamp_ntz'2017-01-01 00:00:00' + make_dt_interval(int(id * id % 700)) AS order_purchase_timestamp", "double(id % 13) AS paid",
+    )
+    reviews = made.selectExpr("order_id", "double(1 + length(order_id)) AS review_score", "order_purchase_timestamp AS review_creation_date")
+    scores, _ = churn_scores(made.mapInArrow(counted, made.schema), reviews, evaluate=False)
+    assert scores.count() == 60
+    assert read.value == 300

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from tidyshop.functions.time import timestamp_literal
 from tidyshop.models.features import rfm_features
+from tidyshop.session import stored
 
 FEATURES = ("recency_days", "frequency", "monetary", "tenure_days", "avg_review_score")
 
@@ -45,6 +46,9 @@ def churn_scores(
 ):
     """(scores per person, held-out area under ROC or None when ``evaluate`` is off).
     Scores: customer_unique_id, churn_probability, and the features used."""
+    # Both are read for the training rows and for the scores, and fitting reads the training rows many times.
+    orders = stored(orders)
+    reviews_per_order = stored(reviews_per_order.select("order_id", "review_score", "review_creation_date"))
     # One timestamp, fetched as a literal: plans handed to Spark ML should not carry
     # scalar subqueries.
     last_value = orders.agg(F.max("order_purchase_timestamp")).first()[0]
@@ -54,6 +58,7 @@ def churn_scores(
     train = _with_reviews(rfm_features(orders, cutoff), orders, reviews_per_order, cutoff).join(
         later.withColumn("_back", F.lit(1)), "customer_unique_id", "left"
     ).withColumn("label", F.when(F.col("_back").isNull(), 1.0).otherwise(0.0))
+    train = stored(train.select("customer_unique_id", *FEATURES, "label"))
     held_out = F.abs(F.xxhash64("customer_unique_id")) % 5 == 0
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=list(FEATURES), outputCol="_raw"),
