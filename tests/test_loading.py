@@ -72,3 +72,12 @@ def test_every_name_is_reported(spark, tmp_path):
     (tmp_path / "extra.csv").write_text("a,b\n1,x\n2,y\n")
     found = prepare_csv_files(spark, {"extra": str(tmp_path / "extra.csv"), "absent": str(tmp_path / "none.csv")}, str(tmp_path / "out"))
     assert set(map(tuple, found.collect())) == {("extra", True, 2, 2), ("absent", False, None, None), ("master", False, None, None)}
+
+
+def test_profile_moves_only_the_digests_of_repeated_rows(spark):
+    """Rows stay where they are: few digests are sent to them, whatever the table's size."""
+    table = spark.range(2000).selectExpr("id % 1999 AS n", "repeat('x', 50) AS s")
+    table = spark.createDataFrame(table.rdd, table.schema)
+    profile = profile_table(table, "t")
+    assert "SortMergeJoin" not in profile._jdf.queryExecution().sparkPlan().toString()
+    assert {r.duplicate_rows for r in profile.collect()} == {1}
