@@ -5,7 +5,7 @@ import os
 import pyarrow.parquet as pq
 
 from tidyshop.operators.profile import profile_table
-from tidyshop.plans import jobs
+from tidyshop.plans import jobs, prepare
 from tidyshop.plans.prepare import prepare_all, prepare_csv_files
 from tidyshop.sources.load import load_undeclared_tables, read_csv_table
 from tidyshop.sources.schemas import RAW_SCHEMAS, TABLE_NAMES
@@ -81,3 +81,18 @@ def test_profile_moves_only_the_digests_of_repeated_rows(spark):
     profile = profile_table(table, "t")
     assert "SortMergeJoin" not in profile._jdf.queryExecution().sparkPlan().toString()
     assert {r.duplicate_rows for r in profile.collect()} == {1}
+
+
+def test_cleaned_tables_are_computed_once(spark, tmp_path, monkeypatch):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    spark.range(50).selectExpr("concat('s', id) AS seller_id", "'x' AS seller_city").write.parquet(str(tmp_path / "sellers.parquet"))
+    monkeypatch.setattr(prepare, "clean_all", lambda tables: {t: df.mapInArrow(counted, df.schema) for t, df in tables.items()})
+    shapes = prepare.prepare_all(spark, {"sellers": str(tmp_path / "sellers.parquet")}, str(tmp_path / "out")).collect()
+    assert [(r.table_name, r.row_count) for r in shapes] == [("sellers", 50)]
+    assert computed.value == 50
